@@ -43,15 +43,22 @@ def ctime_to_timestamp(text: Column) -> Column:
     )
 
 
-def memory_to_gb(text: Column) -> Column:
-    """'<number> <unit>' to gigabytes; '-', other units or bad numbers give NULL."""
+def memory_to_gb(text: Column, units: tuple[str, ...] = ("KB", "MB", "GB", "TB")) -> Column:
+    """'<number> <unit>' to gigabytes (powers of 1000), unit case ignored.
+
+    '-', a unit outside ``units`` or a bad number gives NULL.
+    """
     squeezed = F.trim(F.regexp_replace(text, r"\s+", " "))
     token = F.split_part(squeezed, F.lit(" "), F.lit(1))
     number = F.when(token.rlike(r"^[0-9]+(\.[0-9]*)?$"), token.try_cast("double"))
     unit = F.upper(F.split_part(squeezed, F.lit(" "), F.lit(2)))
-    return (
-        F.when(unit == "KB", number / F.lit(1e6))
-        .when(unit == "MB", number / F.lit(1e3))
-        .when(unit == "GB", number)
-        .when(unit == "TB", number * F.lit(1e3))
-    )
+    to_gb = {
+        "KB": number / F.lit(1e6),
+        "MB": number / F.lit(1e3),
+        "GB": number,
+        "TB": number * F.lit(1e3),
+    }
+    out = None
+    for name in units:
+        out = F.when(unit == name, to_gb[name]) if out is None else out.when(unit == name, to_gb[name])
+    return out

@@ -51,33 +51,27 @@ def naive_bayes_model(train: DataFrame, cell: list[str], width: int, smoothing:
     prior_c = ln((n_c + s) / (n + 2s)); w_cj = ln((S_cj + s) / (sum_j S_cj + d s)),
     with n_c rows and feature sums S_cj of class c in the cell.
     """
-    sums = [F.sum(F.col("features")[j]).alias(f"_s{j}") for j in range(width)]
-    by_class = train.groupBy(*cell, "label").agg(F.count(F.lit(1)).alias("_n"), *sums)
-    return naive_bayes_from_sums(by_class, cell, width, smoothing)
-
-
-def naive_bayes_from_sums(by_class: DataFrame, cell: list[str], width: int, smoothing: float = 1.0) -> DataFrame:
-    """The model from per (cell, label) counts ``_n`` and feature sums ``_s0..``."""
-    s = F.lit(smoothing)
-    cols = []
+    aggs = []
     for c in (0, 1):
-        side = by_class.where(F.col("label") == float(c)).select(
-            *cell, F.col("_n").alias(f"_n{c}"), *[F.col(f"_s{j}").alias(f"_s{c}_{j}") for j in range(width)]
-        )
-        cols.append(side)
-    both = cols[0].join(cols[1], cell, "full_outer")
-    n0 = F.coalesce(F.col("_n0"), F.lit(0))
-    n1 = F.coalesce(F.col("_n1"), F.lit(0))
+        is_c = F.col("label") == float(c)
+        aggs.append(F.count_if(is_c).alias(f"_n{c}"))
+        aggs += [
+            F.sum(F.when(is_c, F.col("features")[j]).otherwise(F.lit(0.0))).alias(f"_s{c}_{j}")
+            for j in range(width)
+        ]
+    sums = train.groupBy(*cell).agg(*aggs)
+    s = F.lit(smoothing)
+    n0, n1 = F.col("_n0"), F.col("_n1")
     out = [*cell]
     for c, nc in ((0, n0), (1, n1)):
         out.append(F.log((nc + s) / (n0 + n1 + F.lit(2) * s)).alias(f"prior{c}"))
-        feats = [F.coalesce(F.col(f"_s{c}_{j}"), F.lit(0.0)) for j in range(width)]
+        feats = [F.col(f"_s{c}_{j}") for j in range(width)]
         total = feats[0]
         for f in feats[1:]:
             total = total + f
         for j, f in enumerate(feats):
             out.append(F.log((f + s) / (total + F.lit(width) * s)).alias(f"w{c}_{j}"))
-    return both.select(*out)
+    return sums.select(*out)
 
 
 def naive_bayes_score(test: DataFrame, model: DataFrame, cell: list[str], width: int) -> DataFrame:
@@ -138,7 +132,11 @@ LEARNERS = {
 
 
 def _vectorised(df: DataFrame) -> DataFrame:
-    return df.withColumn("_fv", array_to_vector("features"))
+    """Feature vector column, and a label tagged as binary so fits need no pass to count classes."""
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+    return df.withColumn("_fv", array_to_vector("features")).withColumn(
+        "label", F.col("label").cast("double").alias("label", metadata=binary)
+    )
 
 
 def _cell_filter(cell: list[str], key: tuple) -> Column:
@@ -156,52 +154,145 @@ def cell_class_counts(cells: DataFrame, cell: list[str]) -> dict[tuple, tuple[in
     return {tuple(r[c] for c in cell): (r["pos"], r["neg"]) for r in rows}
 
 
-def fit_score_cells(cells: DataFrame, cell: list[str], learner: Learner, width: int,
-                    parallelism: int = 4, keep: list[str] | None = None) -> DataFrame:
-    """Fit ``learner`` on each cell's 'train' rows and score its 'test' rows.
-
-    ``cells`` is checkpointed once and read by every fit; each cell's scores
-    are written to their own folder under the checkpoint root, so a failed
-    cell can be redone alone. A cell whose training rows hold one class
-    cannot be fitted; its test rows get that class's constant score (1.0
-    or 0.0), as a model that has only seen one class would give.
-    Returns the test rows with ``score`` and ``prediction``.
+def _cell_folder(base: str, fit_cell: list[str], key: tuple) -> str:
+    """A folder name for one cell's scores, stable across restarts."""
+    parts = "-".join(f"{c}_{'null' if v is None else v}" for c, v in zip(fit_cell, key))
+    return f"{base}/cell-{parts}"
+
+
+def _done(spark, path: str) -> bool:
+    """True when ``path`` holds a committed Spark write (its _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell: list[str],
+              learner: Learner, width: int, parallelism: int = 8,
+              keep: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Fit ``learner`` per ``fit_cell`` of ``train`` and score that cell's ``test`` rows.
+
+    ``test_cell`` is a prefix of ``fit_cell``: with fit cells (fold, bag) and
+    test cells (fold), every bag's model scores the whole test fold. Both
+    inputs are checkpointed once and kept in memory for all fits; each
+    cell's scores are written to their own folder under the checkpoint
+    root, so a failed cell is redone alone and the result is one table, not
+    a union of hundreds of plans. A cell whose training rows hold one class
+    cannot be fitted; its test rows get that class's constant score (1.0 or
+    0.0), as a model that has only seen one class would give.
+
+    With ``out_dir``, cell folders are named after their keys there, and a
+    cell whose folder already holds a committed write is not fitted again:
+    a stopped run resumes by redoing only the cells without output.
     """
     keep = keep or []
-    spark = cells.sparkSession
-    data = checkpointed(_vectorised(cells))
-    stats = cell_class_counts(data, cell)
-    test_cells = sorted(
-        {tuple(r[c] for c in cell) for r in data.where(F.col("role") == "test").select(*cell).distinct().collect()},
-        key=str,
-    )
-    base = f"{checkpoint_root(spark)}/scores-{learner.name}-{uuid.uuid4().hex}"
-    out_cols = [*cell, "sn", *keep, "label", "score", "prediction"]
-    paths = [f"{base}/cell-{i:05d}" for i in range(len(test_cells))]
+    spark = train.sparkSession
+    train_data = checkpointed(_vectorised(train)).persist()
+    test_data = checkpointed(_vectorised(test)).persist()
+    counts = train_data.groupBy(*fit_cell).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
+    ).collect()
+    stats = {tuple(r[c] for c in fit_cell): (r["pos"], r["neg"]) for r in counts}
+    tested = {tuple(r[c] for c in test_cell) for r in test_data.select(*test_cell).distinct().collect()}
+    keys = sorted((k for k in stats if k[: len(test_cell)] in tested), key=str)
+    base = out_dir or f"{checkpoint_root(spark)}/scores-{learner.name}-{uuid.uuid4().hex}"
+    out_cols = [*fit_cell, "sn", *keep, "label", "score", "prediction"]
+    paths = [_cell_folder(base, fit_cell, k) for k in keys]
 
     def run(key: tuple, path: str) -> None:
-        where = _cell_filter(cell, key)
-        test = data.where(where & (F.col("role") == "test"))
-        pos, neg = stats.get(key, (0, 0))
+        if out_dir and _done(spark, path):
+            return
+        test_rows = test_data.where(_cell_filter(test_cell, key[: len(test_cell)]))
+        for c, v in list(zip(fit_cell, key))[len(test_cell):]:
+            test_rows = test_rows.withColumn(c, F.lit(v))
+        pos, neg = stats[key]
         if pos == 0 or neg == 0:
             constant = 1.0 if pos > 0 else 0.0
-            scored = test.withColumn("score", F.lit(constant)).withColumn("prediction", F.lit(constant))
+            scored = test_rows.withColumn("score", F.lit(constant)).withColumn("prediction", F.lit(constant))
         else:
-            train = data.where(where & (F.col("role") == "train"))
+            rows = train_data.where(_cell_filter(fit_cell, key))
             estimator = learner.make(width).setFeaturesCol("_fv").setLabelCol("label")
-            scored = learner.score_columns(estimator.fit(train).transform(test))
+            scored = learner.score_columns(estimator.fit(rows).transform(test_rows))
         scored.select(*out_cols).write.mode("overwrite").parquet(path)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(inheritable_thread_target(run), k, p) for k, p in zip(test_cells, paths)]
-        for f in futures:
-            f.result()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(inheritable_thread_target(run), k, p) for k, p in zip(keys, paths)]
+            for f in futures:
+                f.result()
+    finally:
+        train_data.unpersist()
+        test_data.unpersist()
     if not paths:
-        empty = data.where(F.lit(False)).withColumn("score", F.lit(None).cast("double"))
+        empty = test.where(F.lit(False)).withColumn("score", F.lit(None).cast("double"))
+        for c in fit_cell:
+            if c not in empty.columns:
+                empty = empty.withColumn(c, F.lit(None).cast("int"))
         return empty.withColumn("prediction", F.lit(None).cast("double")).select(*out_cols)
     return spark.read.parquet(*paths)
 
 
+def joint_linear_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell: list[str],
+                           learner: Learner, width: int) -> DataFrame:
+    """Fit one linear model per ``fit_cell`` in a single distributed MLlib fit.
+
+    Each row's features (plus a constant 1 for the intercept) are crossed
+    with a one-hot vector of its cell by ``Interaction``, so every cell
+    owns its own block of coefficients. Logistic and hinge losses are sums
+    over rows and no penalty couples the blocks, so the joint optimum is the
+    set of per-cell optima; the solver runs once over all cells instead of
+    once per cell. The cell table (one row per cell) is the only thing the
+    driver collects.
+    """
+    from pyspark.ml.feature import Interaction, OneHotEncoder
+
+    keys = sorted({tuple(r[c] for c in fit_cell) for r in train.select(*fit_cell).distinct().collect()}, key=str)
+    spark = train.sparkSession
+    schema = train.select(*fit_cell).schema.add("_cid", "double")
+    ids = spark.createDataFrame([(*k, float(i)) for i, k in enumerate(keys)], schema)
+    encoder = OneHotEncoder(inputCol="_cid", outputCol="_cell", dropLast=False).fit(ids)
+
+    attrs = {"ml_attr": {"attrs": {"numeric": [{"idx": i, "name": f"x{i}"} for i in range(width + 1)]},
+                         "num_attrs": width + 1}}
+
+    def encode(df: DataFrame, on: list[str]) -> DataFrame:
+        rows = join_stats(df, ids, on)
+        with_bias = array_to_vector(F.concat(F.col("features"), F.array(F.lit(1.0))))
+        rows = encoder.transform(rows).withColumn("_fvb", with_bias.alias("_fvb", metadata=attrs))
+        rows = Interaction(inputCols=["_cell", "_fvb"], outputCol="_x").transform(rows)
+        return _vectorised(rows.drop("_fv")).drop("_fv").withColumnRenamed("_x", "_fv")
+
+    estimator = learner.make(width).setFeaturesCol("_fv").setLabelCol("label").setFitIntercept(False)
+    model = estimator.fit(checkpointed(encode(train, fit_cell)))
+    scored = learner.score_columns(model.transform(encode(test, test_cell)))
+    return scored.drop("_cid", "_cell", "_fvb", "_fv", "rawPrediction", "probability")
+
+
+def fit_score_cells(cells: DataFrame, cell: list[str], learner: Learner, width: int,
+                    parallelism: int = 8, keep: list[str] | None = None) -> DataFrame:
+    """``fit_score`` on a long table whose ``role`` column marks 'train' and 'test' rows."""
+    return fit_score(cells.where(F.col("role") == "train"), cells.where(F.col("role") == "test"),
+                     cell, cell, learner, width, parallelism, keep)
+
+
+def naive_bayes_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell: list[str],
+                          width: int, smoothing: float = 1.0) -> DataFrame:
+    """Naive Bayes for every fit cell in one aggregate; each model scores its test cell."""
+    model = naive_bayes_model(train, fit_cell, width, smoothing)
+    joined = join_stats(test, model, test_cell)
+
+    def loglik(c: int) -> Column:
+        out = F.col(f"prior{c}")
+        for j in range(width):
+            out = out + F.col("features")[j] * F.col(f"w{c}_{j}")
+        return out
+
+    score = sigmoid(loglik(1) - loglik(0))
+    return joined.select(*test.columns, *[c for c in fit_cell if c not in test.columns], score.alias("score")) \
+        .withColumn("prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))
+
+
 # --------------------------------------------------------- SGD logistic
 
 def sgd_logistic_score_cells(cells: DataFrame, cell: list[str], width: int, iterations: int = 100,

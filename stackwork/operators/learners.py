@@ -195,6 +195,9 @@ def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell:
     ).collect()
     stats = {tuple(r[c] for c in fit_cell): (r["pos"], r["neg"]) for r in counts}
     tested = {tuple(r[c] for c in test_cell) for r in test_data.select(*test_cell).distinct().collect()}
+    if list(fit_cell) == list(test_cell):
+        for k in tested:
+            stats.setdefault(k, (0, 0))
     keys = sorted((k for k in stats if k[: len(test_cell)] in tested), key=str)
     base = out_dir or f"{checkpoint_root(spark)}/scores-{learner.name}-{uuid.uuid4().hex}"
     out_cols = [*fit_cell, "sn", *keep, "label", "score", "prediction"]
@@ -208,7 +211,7 @@ def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell:
             test_rows = test_rows.withColumn(c, F.lit(v))
         pos, neg = stats[key]
         if pos == 0 or neg == 0:
-            constant = 1.0 if pos > 0 else 0.0
+            constant = 1.0 if pos > 0 else (0.0 if neg > 0 else 0.5)
             scored = test_rows.withColumn("score", F.lit(constant)).withColumn("prediction", F.lit(constant))
         else:
             rows = train_data.where(_cell_filter(fit_cell, key))
@@ -278,9 +281,14 @@ def fit_score_cells(cells: DataFrame, cell: list[str], learner: Learner, width:
 
 def naive_bayes_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell: list[str],
                           width: int, smoothing: float = 1.0) -> DataFrame:
-    """Naive Bayes for every fit cell in one aggregate; each model scores its test cell."""
+    """Naive Bayes for every fit cell in one aggregate; each model scores its test cell.
+
+    When fit and test cells are the same, a test cell without training rows
+    is kept and scored 0.5 (both classes equally likely).
+    """
     model = naive_bayes_model(train, fit_cell, width, smoothing)
-    joined = join_stats(test, model, test_cell)
+    same = list(fit_cell) == list(test_cell)
+    joined = join_stats(test, model, test_cell, "left" if same else "inner")
 
     def loglik(c: int) -> Column:
         out = F.col(f"prior{c}")
@@ -288,7 +296,7 @@ def naive_bayes_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str]
             out = out + F.col("features")[j] * F.col(f"w{c}_{j}")
         return out
 
-    score = sigmoid(loglik(1) - loglik(0))
+    score = F.coalesce(sigmoid(loglik(1) - loglik(0)), F.lit(0.5))
     return joined.select(*test.columns, *[c for c in fit_cell if c not in test.columns], score.alias("score")) \
         .withColumn("prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))
 

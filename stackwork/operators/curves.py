@@ -24,7 +24,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackwork.operators.joins import checkpointed, join_null_safe, join_stats
+from stackwork.operators.joins import checkpointed, join_stats
 
 # Distinct (group, score) rows one task may rank; more rows are bucketed.
 ROWS_PER_BUCKET = 2_000_000
@@ -46,13 +46,18 @@ def score_counts(df: DataFrame, by: list[str], score: str = "score", label: str
     )
 
 
-def _bucketed(counts: DataFrame) -> tuple[DataFrame, bool]:
-    """Add ``_b``, an ordered score bucket; False when one bucket suffices."""
+def _bucketed(counts: DataFrame, by: list[str]) -> tuple[DataFrame, bool]:
+    """Add ``_b``, an ordered score bucket; False when no group needs splitting.
+
+    What matters is the largest group: many small groups spread over tasks
+    by themselves, while one group above ``ROWS_PER_BUCKET`` distinct scores
+    is cut at approximate score quantiles.
+    """
     counts = checkpointed(counts)
-    n = counts.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / ROWS_PER_BUCKET)))
+    largest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(largest / ROWS_PER_BUCKET)))
     if buckets == 1:
-        return counts.withColumn("_b", F.lit(0.0)), False
+        return counts, False
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.agg(F.percentile_approx("score", probs, 10 * buckets).alias("q")).first()["q"]
     splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
@@ -65,7 +70,17 @@ def running_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     Also adds ``P`` and ``N``, the class totals of the group. ``counts`` is
     the output of ``score_counts``.
     """
-    counts, split = _bucketed(counts)
+    counts, split = _bucketed(counts, by)
+    if not split:
+        desc = Window.partitionBy(*by).orderBy(F.col("score").desc()).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        whole = Window.partitionBy(*by)
+        return counts.select(
+            *by, "score", "pos", "neg",
+            F.sum("pos").over(desc).alias("tp"), F.sum("neg").over(desc).alias("fp"),
+            F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"),
+        )
     desc = Window.partitionBy(*by, "_b").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -81,10 +96,7 @@ def running_counts(counts: DataFrame, by: list[str]) -> DataFrame:
         F.sum("_bp").over(whole).alias("P"),
         F.sum("_bn").over(whole).alias("N"),
     )
-    if split:
-        joined = join_stats(local, offsets, [*by, "_b"])
-    else:
-        joined = join_null_safe(local, offsets, [*by, "_b"])
+    joined = join_stats(local, offsets, [*by, "_b"])
     return joined.select(
         *by,
         "score",

@@ -93,3 +93,12 @@ def test_prepared_folds_refuse_overwrite_and_name_missing_class(spark, data_dir,
         assert "fold" in str(err)
     with pytest.raises(Exception):
         jobs.write_prepared_folds(spark, root, out)
+
+
+def test_exact_balance_with_small_buckets_matches_sql(spark, data_dir, monkeypatch):
+    # Tiny buckets force the cut to fall inside a bucket, the path used for huge classes.
+    from stackwork.operators import sampling
+
+    monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", 3)
+    root = os.path.join(data_dir, "sf0.1")
+    assert_matches_sql(jobs.balance_classes_exact(spark, root), root, ref.BALANCE_CLASSES_EXACT_SQL)

@@ -40,3 +40,13 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
     root = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, root)
     assert_matches_sql(df, root, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["roc_auc", "roc_curve", "fmax", "evaluate_run"])
+def test_bucketed_running_counts_match_sql(spark, data_dir, monkeypatch, name):
+    # Tiny buckets force the split path that guards against one huge group.
+    from stackwork.operators import curves
+
+    monkeypatch.setattr(curves, "ROWS_PER_BUCKET", 40)
+    root = os.path.join(data_dir, "sf0.01")
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, CASES[name])

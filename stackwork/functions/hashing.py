@@ -30,6 +30,17 @@ def uniform(*parts) -> Column:
     return value.cast("double") / F.lit(_SCALE)
 
 
+def fast_uniform(*parts) -> Column:
+    """Uniform draw in [0, 1) from Spark's 64-bit xxhash of ``parts``.
+
+    Cheaper than ``uniform`` and just as repeatable; use it where a draw
+    need not be recomputed outside Spark (bootstrap replicate weights).
+    """
+    cols = [p if isinstance(p, Column) else F.lit(str(p)) for p in parts]
+    bits = F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(2**53))
+
+
 def uniform_sql(*parts: str) -> str:
     """The same draw as DuckDB SQL text; ``parts`` are SQL expressions."""
     joined = ", ".join(f"CAST({p} AS VARCHAR)" for p in parts)

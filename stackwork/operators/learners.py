@@ -154,6 +154,21 @@ def cell_class_counts(cells: DataFrame, cell: list[str]) -> dict[tuple, tuple[in
     return {tuple(r[c] for c in cell): (r["pos"], r["neg"]) for r in rows}
 
 
+MAX_CONCURRENT_FITS = 32
+
+
+def pool_size(spark, parallelism: int | None) -> int:
+    """Concurrent fits: as asked, else twice the cluster's default parallelism, at most 32.
+
+    Small fits spend most of their time waiting on job scheduling, so a
+    few more threads than cores keep the executors busy; big fits each use
+    the whole cluster, and a handful at a time is enough.
+    """
+    if parallelism:
+        return max(1, parallelism)
+    return max(1, min(MAX_CONCURRENT_FITS, 2 * spark.sparkContext.defaultParallelism))
+
+
 def _cell_folder(base: str, fit_cell: list[str], key: tuple) -> str:
     """A folder name for one cell's scores, stable across restarts."""
     parts = "-".join(f"{c}_{'null' if v is None else v}" for c, v in zip(fit_cell, key))
@@ -169,7 +184,7 @@ def _done(spark, path: str) -> bool:
 
 
 def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell: list[str],
-              learner: Learner, width: int, parallelism: int = 8,
+              learner: Learner, width: int, parallelism: int | None = None,
               keep: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """Fit ``learner`` per ``fit_cell`` of ``train`` and score that cell's ``test`` rows.
 
@@ -220,7 +235,7 @@ def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell:
         scored.select(*out_cols).write.mode("overwrite").parquet(path)
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=pool_size(spark, parallelism)) as pool:
             futures = [pool.submit(inheritable_thread_target(run), k, p) for k, p in zip(keys, paths)]
             for f in futures:
                 f.result()
@@ -273,7 +288,7 @@ def joint_linear_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str
 
 
 def fit_score_cells(cells: DataFrame, cell: list[str], learner: Learner, width: int,
-                    parallelism: int = 8, keep: list[str] | None = None) -> DataFrame:
+                    parallelism: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """``fit_score`` on a long table whose ``role`` column marks 'train' and 'test' rows."""
     return fit_score(cells.where(F.col("role") == "train"), cells.where(F.col("role") == "test"),
                      cell, cell, learner, width, parallelism, keep)
@@ -305,7 +320,7 @@ def naive_bayes_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str]
 
 def sgd_logistic_score_cells(cells: DataFrame, cell: list[str], width: int, iterations: int = 100,
                              step: float = 1.0, keep: list[str] | None = None,
-                             parallelism: int = 8) -> DataFrame:
+                             parallelism: int | None = None) -> DataFrame:
     """Logistic regression by stochastic gradient descent, per cell.
 
     Uses the RDD-based ``LogisticRegressionWithSGD`` (full batch, with an
@@ -328,9 +343,9 @@ def sgd_logistic_score_cells(cells: DataFrame, cell: list[str], width: int, iter
         model = LogisticRegressionWithSGD.train(points, iterations=iterations, step=step, intercept=True)
         return (*key, [float(w) for w in model.weights], float(model.intercept))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(inheritable_thread_target(fit), keys))
     spark = cells.sparkSession
+    with ThreadPoolExecutor(max_workers=pool_size(spark, parallelism)) as pool:
+        rows = list(pool.map(inheritable_thread_target(fit), keys))
     schema_cells = data.select(*cell).schema
     from pyspark.sql import types as T
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackwork.functions.hashing import uniform
+from stackwork.functions.hashing import fast_uniform
 from stackwork.functions.math import safe_log10_minutes
 from stackwork.functions.text import parse_run_name
 from stackwork.operators import runlogs
@@ -215,7 +215,7 @@ def bootstrap_interval(spark: SparkSession, root: str, resamples: int = 1000, se
     reps = stacked.withColumn("_rid", row_id).withColumn(
         "_r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1)))
     )
-    weighted = reps.withColumn("_w", poisson_one(uniform(seed, "boot", F.col("_r"), F.col("_rid"))))
+    weighted = reps.withColumn("_w", poisson_one(fast_uniform(seed, "boot", F.col("_r"), F.col("_rid"))))
     means = weighted.groupBy(*group, "_r").agg(
         F.sum(F.col("_w") * F.col("value")).alias("_sx"), F.sum("_w").alias("_sw")
     ).where(F.col("_sw") > 0).select(*group, (F.col("_sx") / F.col("_sw")).alias("_mean"))

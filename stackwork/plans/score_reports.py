@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackwork.functions.hashing import uniform
+from stackwork.functions.hashing import fast_uniform
 from stackwork.operators import curves
 from stackwork.operators import scores as sc
-from stackwork.operators.joins import join_null_safe
+from stackwork.operators.joins import checkpointed, join_null_safe
 from stackwork.sources.tables import read_table
 
 RUN_MODEL_LEVEL = ["run", "model", "level"]
@@ -155,25 +155,29 @@ def attach_labels(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- metrics
 
-def _counts(df: DataFrame, by: list[str]) -> DataFrame:
-    lab, pred = F.col("label"), F.col("prediction")
-    return df.groupBy(*by).agg(
-        F.count_if((lab == 1) & (pred == 1)).cast("bigint").alias("tp"),
-        F.count_if((lab == 0) & (pred == 1)).cast("bigint").alias("fp"),
-        F.count_if((lab == 0) & (pred == 0)).cast("bigint").alias("tn"),
-        F.count_if((lab == 1) & (pred == 0)).cast("bigint").alias("fn"),
-    )
-
-
 def _ratio(num: str, den) -> F.Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(F.col(num) / den)
 
 
 def confusion_table(df: DataFrame, by: list[str]) -> DataFrame:
-    """tp, fp, tn, fn, recall, precision and AUC per group of labelled, scored rows."""
-    rows = sc.labelled(df)
-    counts = _counts(rows, by)
-    auc = curves.roc_auc(rows, by).select(*by, "auc")
+    """tp, fp, tn, fn, recall, precision and AUC per group of labelled, scored rows.
+
+    Confusion cells are counted in the same aggregate as the per-score class
+    counts, which is checkpointed once; the input rows are read one time.
+    """
+    rows = sc.labelled(df).where(F.col("score").isNotNull())
+    lab, pred = F.col("label"), F.col("prediction")
+    per_score = checkpointed(rows.groupBy(*by, "score").agg(
+        F.count_if(lab == 1).alias("pos"),
+        F.count_if(lab == 0).alias("neg"),
+        F.count_if((lab == 1) & (pred == 1)).alias("tp"),
+        F.count_if((lab == 0) & (pred == 1)).alias("fp"),
+        F.count_if((lab == 0) & (pred == 0)).alias("tn"),
+        F.count_if((lab == 1) & (pred == 0)).alias("fn"),
+    ))
+    counts = per_score.groupBy(*by).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")])
+    running = curves.running_counts(per_score.select(*by, "score", "pos", "neg"), by)
+    auc = curves.auc_from_running(running, by).select(*by, "auc")
     joined = join_null_safe(counts, auc, by, "left")
     return joined.select(
         *by, "tp", "fp", "tn", "fn",
@@ -372,7 +376,7 @@ def bootstrap_auc_interval(spark: SparkSession, root: str, resamples: int = 1000
     finals = _finals(spark, root).select("run", "sn", "outer_fold", "score", "label")
     exact = curves.roc_auc(finals, ["run"]).select("run", "auc")
     reps = finals.withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-    draw = uniform(seed, "boot", F.col("_r"), F.col("run"), F.col("sn"), F.col("outer_fold"), F.col("score"))
+    draw = fast_uniform(seed, "boot", F.col("_r"), F.col("run"), F.col("sn"), F.col("outer_fold"), F.col("score"))
     weighted = reps.withColumn("_w", poisson_one(draw)).where(F.col("_w") > 0)
     counts = curves.score_counts(weighted, ["run", "_r"], weight="_w")
     boot = curves.auc_from_running(curves.running_counts(counts, ["run", "_r"]), ["run", "_r"])

@@ -89,3 +89,12 @@ def test_one_class_cell_gets_constant_score(spark):
     data = spark.createDataFrame(rows, "cell int, sn bigint, features array<double>, label double, role string")
     out = learners.fit_score_cells(data, ["cell"], learners.LEARNERS["logistic"], 3).collect()
     assert [(r["score"], r["prediction"]) for r in out] == [(0.0, 0.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_naive_bayes_scores_match_sql(spark, data_dir, folder):
+    from stackwork.plans.fold_models_sql import NAIVE_BAYES_SCORES_SQL
+    from tests.oracle import assert_matches_sql
+
+    root = os.path.join(data_dir, folder)
+    assert_matches_sql(fold_models.naive_bayes_scores(spark, root), root, NAIVE_BAYES_SCORES_SQL)

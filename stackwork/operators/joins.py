@@ -18,12 +18,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackwork.sources.tables import checkpoint_root
+
 # Largest statistics table that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into ``spark.checkpoint.dir``; cuts the lineage."""
+    """Reliable checkpoint into ``spark.checkpoint.dir``; cuts the lineage.
+
+    The data is written to the shared folder, so a lost executor is
+    recovered by reading it back, not by recomputing the plan before it.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 

@@ -28,7 +28,10 @@ def current_scores(scores: DataFrame) -> DataFrame:
     row copied many times never reaches one task in full; the latest-write
     window then sees at most one row per distinct write of a key.
     """
-    distinct = scores.dropDuplicates()
+    # Hash on (run, sn): it satisfies the window over the full key and every
+    # later per-sample aggregate, and one (run, sn) holds at most one row
+    # per model, fold and bag, so no partition is dominated by a hot key.
+    distinct = scores.dropDuplicates().repartition("run", "sn")
     last = F.max("written_at").over(Window.partitionBy(*SCORE_KEY))
     return distinct.withColumn("_last", last).where(
         F.col("written_at") == F.col("_last")

@@ -10,7 +10,7 @@ platform, dataset and core count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwork.functions.hashing import fast_uniform
@@ -18,6 +18,7 @@ from stackwork.functions.math import safe_log10_minutes
 from stackwork.functions.text import parse_run_name
 from stackwork.operators import runlogs
 from stackwork.operators.joins import join_stats
+from stackwork.operators.ranking import rank_descending
 from stackwork.plans.score_reports import fold_auc_table, poisson_one, _finals
 from stackwork.sources.tables import read_table
 
@@ -276,8 +277,8 @@ def largest_files(spark: SparkSession, root: str) -> DataFrame:
     bytes and a smaller path.
     """
     lines = runlogs.disk_run_lines(read_table(spark, root, "store_listing")).where(F.col("n_fields") >= 8)
-    order = Window.partitionBy("dataset", "cores").orderBy(F.col("bytes").desc(), F.col("path"))
-    return lines.select("dataset", "cores", "path", "bytes", F.rank().over(order).cast("int").alias("rank"))
+    ranked = rank_descending(lines.select("dataset", "cores", "path", "bytes"), ["dataset", "cores"], "bytes", "path")
+    return ranked.select("dataset", "cores", "path", "bytes", "rank")
 
 
 def write_sorted_listings(spark: SparkSession, root: str, out_dir: str, mode: str = "overwrite") -> None:

@@ -97,3 +97,12 @@ def test_bootstrap_interval_brackets_mean(spark, data_dir):
         assert r["lower"] <= r["upper"]
         if r["n"] == 1:
             assert r["lower"] == pytest.approx(r["mean"]) and r["upper"] == pytest.approx(r["mean"])
+
+
+def test_largest_files_with_small_buckets_matches_sql(spark, data_dir, monkeypatch):
+    # Tiny buckets force the path that ranks a huge group in pieces.
+    from stackwork.operators import ranking
+
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
+    root = os.path.join(data_dir, "sf0.1")
+    assert_matches_sql(jobs.largest_files(spark, root), root, ref.LARGEST_FILES_SQL)

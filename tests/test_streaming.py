@@ -55,3 +55,21 @@ def test_score_stream_replaces_retried_cells(spark, data_dir, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
     current = score_stream.read_current(spark, out).count()
     assert current == score_reports.outcome_tags(spark, root).count()
+
+
+def test_score_stream_restart_with_new_files(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    scores = spark.read.parquet(os.path.join(root, "scores.parquet"))
+    early, late = scores.randomSplit([0.6, 0.4], seed=5)
+    incoming = str(tmp_path / "arrivals")
+    early.repartition(3).write.parquet(incoming + "/part1")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = score_stream.start_score_stream(spark, incoming + "/*", out, ckpt)
+    first.awaitTermination()
+    # More files arrive while the job is down; the restart takes only those.
+    late.repartition(2).write.parquet(incoming + "/part2")
+    second = score_stream.start_score_stream(spark, incoming + "/*", out, ckpt)
+    second.awaitTermination()
+    got = score_stream.read_auc(spark, out)
+    want = score_reports.roc_auc(spark, root)
+    assert normalized(got.collect()) == normalized(want.collect())

@@ -23,7 +23,7 @@ def test_cv_report_counts_cover_every_valid_row(spark, data_dir):
     totals = report.groupBy("dataset").agg(F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("n"))
     valid = smp.valid_samples(spark.read.parquet(os.path.join(root, "samples.parquet"))).groupBy("dataset").count()
     assert sorted((r["dataset"], r["n"]) for r in totals.collect()) == sorted(tuple(r) for r in valid.collect())
-    assert report.where(F.col("fold").between(0, 9)).count() == report.count()
+    assert report.where(F.col("fold").between(0, 9)).count() == report.count() == 10 * valid.count()
 
 
 def test_balanced_folds_are_exactly_balanced(spark, data_dir):
@@ -60,3 +60,13 @@ def test_stack_scores_one_row_per_outer_sample(spark, data_dir):
     stacked = ensemble.stack_scores(spark, root)
     assert stacked.count() == stacked.select("run", "sn").distinct().count()
     assert stacked.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_mean_stacked_variant_scores_each_sample_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    samples = spark.read.parquet(os.path.join(root, "samples.parquet")).where(F.col("dataset") == "sollet7")
+    stacked = cross_validation.mean_stacked_table(samples, models=["naivebayes", "logistic", "decisiontree"])
+    rows = stacked.collect()
+    assert len(rows) == len({r["sn"] for r in rows}) == _valid_count(spark, root, "sollet7")
+    assert all(0.0 <= r["score"] <= 1.0 for r in rows)
+    assert {r["outer_fold"] for r in rows} <= set(range(10))

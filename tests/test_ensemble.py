@@ -70,3 +70,20 @@ def test_mean_stacked_variant_scores_each_sample_once(spark, data_dir):
     assert len(rows) == len({r["sn"] for r in rows}) == _valid_count(spark, root, "sollet7")
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
     assert {r["outer_fold"] for r in rows} <= set(range(10))
+
+
+def test_resume_refits_only_missing_cells(spark, data_dir):
+    from stackwork.operators import scores as sc
+    from stackwork.plans import resume
+
+    root = os.path.join(data_dir, "sf0.01")
+    samples = spark.read.parquet(os.path.join(root, "samples.parquet"))
+    scores = spark.read.parquet(os.path.join(root, "scores.parquet")).where(F.col("run") == "sollet7_16_0918-1009")
+    before = resume.missing_cells(sc.current_scores(scores)).count()
+    dropped = (F.col("model") == "decisiontree") & (F.col("level") == "outer") & (F.col("outer_fold") == 0) & (F.col("bag") == 0)
+    stopped = scores.where(~dropped)
+    missing = resume.missing_cells(sc.current_scores(stopped))
+    assert missing.count() == before + 1
+    out = resume.resume_runs(spark, samples, stopped).collect()
+    assert [(r["run"], r["cells_refitted"]) for r in out] == [("sollet7_16_0918-1009", before + 1)]
+    assert out[0]["n"] > 0 and 0.0 <= out[0]["auc"] <= 1.0

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackwork.llm import byte_bpe, sequence_packing, shard_packing
+from stackwork.llm import byte_bpe, fragment_join, sequence_packing, shard_packing
 from stackwork.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def vocabulary(name: str = "byte_bpe_50k.json") -> str:
         return file.read()
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return fragment_join.similar_documents(read_table(spark, tables_dir, "documents"), 3, 90)
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     definition = vocabulary()

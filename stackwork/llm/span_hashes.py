@@ -113,7 +113,7 @@ def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(sets) if sets else words[:0]), sizes
 
 
-def text_blocks(texts, limit: int = 1 << 23):
+def text_blocks(texts, limit: int = 1 << 22):
     """Cut a column of texts into (start, end) row ranges of at most ``limit`` characters, one row at least."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackwork.llm import byte_bpe, fragment_join, sequence_packing, shard_packing
+from stackwork.llm import (
+    byte_bpe,
+    cap_filters,
+    fragment_join,
+    pseudonyms,
+    sequence_packing,
+    shard_packing,
+    url_blocks,
+    weak_quality,
+)
 from stackwork.sources.tables import read_table
 
 
@@ -26,6 +35,42 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fragment_join.similar_documents(read_table(spark, tables_dir, "documents"), 3, 90)
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of every document being good text, learned from rules that vote on it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return weak_quality.judge_quality(docs, weak_quality.fit_quality(docs))
+
+
+def pseudonym_key() -> str:
+    """The secret of the pseudonyms, from the environment variable PSEUDONYM_KEY."""
+    return os.environ.get("PSEUDONYM_KEY", "unset: set PSEUDONYM_KEY to keep pseudonyms secret")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms."""
+    docs = read_table(spark, tables_dir, "documents")
+    return pseudonyms.pseudonymize_documents(docs, pseudonym_key()).select("doc_id", "text", "replaced")
+
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by rule, or by what its other addresses have."""
+    return url_blocks.judge_pages(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.95 or more."""
+    return cap_filters.similar_vectors(read_table(spark, tables_dir, "embeddings"), 0.95)
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     definition = vocabulary()

@@ -9,8 +9,6 @@ the batch, or on the machine.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
 BLOCK = 1 << 21
@@ -66,11 +64,11 @@ _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` and the number of words of each text.
+def find_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as one byte array, where each word starts and ends, and the words of each text.
 
     Words are runs of anything but space and the control characters 0x09 to
-    0x0D; A-Z count as a-z. An empty text has no words.
+    0x0D. An empty text has no words.
     """
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
@@ -81,6 +79,12 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[0::2], edges[1::2]
     text_ends = np.cumsum([len(e) + 1 for e in encoded])
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return data, starts, ends, counts
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, A-Z read as a-z, and the words of each text."""
+    data, starts, ends, counts = find_words(texts)
     return span_hashes(data, starts, ends, LOWERED_VALUES), counts
 
 
@@ -123,6 +127,3 @@ def text_blocks(texts, limit: int = 1 << 22):
         size += len(text)
     if start < len(texts):
         yield start, len(texts)
-
-
-WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -10,8 +10,9 @@ Nothing is paired within a whole group of copies. Equal sets collapse to one
 representative first. Then documents that share a fragment are compared with
 one of them, and links join them to components; only documents of different
 components that still share a fragment are compared again, with another one.
-When few such pairs are left they are compared one by one, so no link between
-components is lost.
+When this no longer joins many, the documents left over are paired by their
+rarest n-grams (a pair at the threshold has one of them in common), again only
+across components, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwork.llm.components import connected_components
@@ -33,6 +34,8 @@ from stackwork.llm.workspace import Workspace
 FRAGMENTS = 32
 # Sizes within this ratio are cut into the same number of fragments.
 _SIZE_STEP = 1.5
+# Documents of a fragment that all others are compared with in one turn.
+LEADS = 4
 # Hashes in one row when overlaps are counted.
 _PART = 1024
 
@@ -146,6 +149,29 @@ def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return total.where(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b")
 
 
+def _rare_pairs(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of ``members`` (id, n, component) in different components.
+
+    Of n n-grams, a pair at the threshold has one of the n - ceil(percent * n) + 1
+    rarest in common, in the order of their frequency among the members.
+    """
+    own = parts.join(members, "id").where(F.col("level") == _level(F.col("n")))
+    grams = own.select("id", "n", "component", F.explode("hashes").alias("gram")).distinct()
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("documents"))
+    order = Window.partitionBy("id").orderBy("documents", "gram")
+    rare = grams.join(counts, "gram").withColumn("place", F.row_number().over(order)).where(
+        f"documents > 1 and place <= n - ceil({percent} * n / 100) + 1").select("gram", "id", "n", "component", "place")
+    # the largest component of an n-gram is never paired with itself
+    sizes = rare.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("members"))
+    main = sizes.groupBy("gram").agg(F.max(F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("kinds"))
+    outer = rare.join(main.where("kinds > 1"), "gram").where("component != main.component").select(
+        "gram", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("other"),
+        F.col("place").alias("place_a"))
+    # what comes before the first common n-gram is in one set only
+    return rare.join(outer, "gram").where("component != other").where(
+        f"{100 + percent} * (1 + least(n - place, n_a - place_a)) >= {percent} * (n + n_a)")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose n-gram sets have a Jaccard similarity of ``percent``.
 
@@ -170,27 +196,30 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         rows = shared.withColumn("component", F.col("id")) if labels is None else shared.join(
             labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
         tally = rows.groupBy("fragment", "component").agg(
-            F.count(F.lit(1)).alias("members"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n")).alias("one"))
+            F.count(F.lit(1)).alias("members"),
+            *[F.min(F.struct(F.xxhash64("id", F.lit(LEADS * turn + k)), "id", "n")).alias(f"lead{k}") for k in range(LEADS)])
         mixed = work.save(tally.groupBy("fragment").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.sum("members").alias("members"),
             F.sum(F.col("members") * F.col("members")).alias("within"),
-            F.min(F.struct("one", "component")).alias("lead")).where("low < high"))
+            F.array(*[F.min(F.struct(F.col(f"lead{k}").alias("one"), "component")) for k in range(LEADS)]).alias("leads")).where("low < high"))
         before = open_pairs
         open_pairs, open_rows = mixed.agg(
             F.sum(F.expr("cast(members as double) * members - within")) / 2, F.sum("members")).first()
         if not open_pairs:
             break
-        last = open_pairs <= 4 * open_rows or (before is not None and open_pairs > before / 2)
+        last = open_pairs <= open_rows or (before is not None and open_pairs > before / 2)
         if last:
-            here = rows.join(mixed.select("fragment"), "fragment")
-            there = here.select("fragment", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("other"))
-            near = here.join(there, "fragment").where("a < id and other != component")
+            left = rows.join(mixed.select("fragment"), "fragment").select("id", "n", "component").distinct()
+            near = _rare_pairs(work.save(left), parts, percent)
         else:
-            lead = mixed.select("fragment", F.col("lead.one.id").alias("a"), F.col("lead.one.n").alias("n_a"),
-                                F.col("lead.component").alias("other"))
+            lead = mixed.select("fragment", F.explode(F.array_distinct("leads")).alias("lead")).select(
+                "fragment", F.col("lead.one.id").alias("a"), F.col("lead.one.n").alias("n_a"),
+                F.col("lead.component").alias("other"))
             near = rows.join(lead, "fragment").where("other != component")
         pairs = near.where(f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)").select(
-            "a", F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")).distinct()
+            F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"),
+            F.when(F.col("a") < F.col("id"), F.col("n_a")).otherwise(F.col("n")).alias("n_a"),
+            F.when(F.col("a") < F.col("id"), F.col("n")).otherwise(F.col("n_a")).alias("n_b")).distinct()
         found = work.save(_links(pairs, parts, percent))
         links = found if links is None else work.save(links.union(found))
         labels = work.save(connected_components(work, links))
@@ -202,3 +231,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         *same, F.coalesce("component", "id").alias("component_id"))
     return profiles.select("doc_id", *same).join(named, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates."""
+    found = similar_documents(docs, width, percent).where("component_id = doc_id").select("doc_id")
+    return docs.join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])

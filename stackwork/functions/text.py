@@ -37,10 +37,11 @@ def ctime_to_timestamp(text: Column) -> Column:
     squeezed = F.regexp_replace(F.trim(text), r"\s+", " ")
     no_weekday = F.regexp_replace(squeezed, r"^[A-Za-z]+ ", "")
     shape = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [0-9]{4}$"
-    return F.when(
-        no_weekday.rlike(shape),
-        F.try_to_timestamp(no_weekday, F.lit("MMM d H:mm:ss yyyy")).cast("timestamp_ntz"),
-    )
+    part = [F.split_part(no_weekday, F.lit(" "), F.lit(i)) for i in range(1, 5)]
+    # put together without a zone: a local time that a clock change skips stays as written
+    month = (F.instr(F.lit("janfebmaraprmayjunjulaugsepoctnovdec"), F.lower(part[0])) + 2) / 3
+    iso = F.format_string("%s-%02d-%sT%s", part[3], month.cast("int"), F.lpad(part[1], 2, "0"), F.lpad(part[2], 8, "0"))
+    return F.when(no_weekday.rlike(shape) & (month == F.floor(month)), iso.try_cast("timestamp_ntz"))
 
 
 def memory_to_gb(text: Column, units: tuple[str, ...] = ("KB", "MB", "GB", "TB")) -> Column:

@@ -208,7 +208,8 @@ def binned_auc(df: DataFrame, by: list[str], bins: int = 1000) -> DataFrame:
     )
     agg = run.groupBy(*by).agg(
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / F.lit(2.0))).alias("_u"),
-        F.sum(F.col("pos") * F.col("neg")).alias("_ties"),
+        # as doubles: counts of billions overflow a bigint product
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_ties"),
         F.first("P").alias("P"),
         F.first("N").alias("N"),
     )

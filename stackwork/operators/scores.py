@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackwork.sources.tables import materialize
+
 # A score row is identified by these columns; NULLs compare equal.
 SCORE_KEY = ["run", "sn", "model", "level", "outer_fold", "inner_fold", "bag"]
 # A written cell: one model on one fold (and bag) of one run.
@@ -69,8 +71,36 @@ def upsert_scores(scores: DataFrame) -> Upsert:
     return Upsert(store=store.select(*scores.columns), conflicts=conflicts.select(*scores.columns))
 
 
+def _exists(df: DataFrame, path: str) -> bool:
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder)
+
+
+def merge_into_store(batch: DataFrame, out_dir: str) -> Upsert:
+    """Merge a batch of score rows with the stored rows of the runs and models it touches.
+
+    Stored rows whose key is not in the batch stay as they are. The merged
+    rows are written to a place of their own first, so the result can replace
+    the partitions it was read from.
+    """
+    path = f"{out_dir}/store"
+    if not _exists(batch, path):
+        return upsert_scores(batch)
+    stored = batch.sparkSession.read.parquet(path).select(*[F.col(c).cast(t) for c, t in batch.dtypes])
+    touched = stored.join(batch.select("run", "model").distinct(), ["run", "model"], "left_semi").select(*batch.columns)
+    merged = upsert_scores(touched.unionByName(batch))
+    return Upsert(store=materialize(merged.store, batch.sparkSession, "merged-scores"), conflicts=merged.conflicts)
+
+
 def write_upsert(result: Upsert, out_dir: str, mode: str = "overwrite") -> None:
-    """Write the store partitioned by run and model, and the conflicting rows."""
+    """Write the store partitioned by run and model, and the conflicting rows.
+
+    Stored runs and models that the result holds are merged with it, all
+    others are left alone.
+    """
+    if mode == "overwrite":
+        result = Upsert(store=merge_into_store(result.store, out_dir).store, conflicts=result.conflicts)
     (result.store.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("run", "model").parquet(f"{out_dir}/store"))
     result.conflicts.write.mode(mode).parquet(f"{out_dir}/conflicts")

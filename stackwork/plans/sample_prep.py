@@ -108,16 +108,19 @@ SAMPLES_SCHEMA = T.StructType(
 )
 
 
+# Text comes back as it was: white space, quotes and line breaks included.
+CSV_TEXT = {"escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Headed delimited text; NULL is an empty field, NaN is written as 'NaN'."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    """Headed delimited text; NULL is ``\\N``, empty text an empty field, NaN is written as 'NaN'."""
+    df.write.mode(mode).options(header=True, sep=sep, **CSV_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read headed delimited text with an explicit schema (no inference pass)."""
-    return spark.read.schema(schema).option("header", True).option("sep", sep).option(
-        "mode", "FAILFAST"
-    ).csv(path)
+    return spark.read.schema(schema).options(
+        header=True, sep=sep, mode="FAILFAST", multiLine=True, **CSV_TEXT).csv(path)
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:

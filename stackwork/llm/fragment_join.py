@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stackwork.llm.components import connected_components
 from stackwork.llm.span_hashes import mix, shingle_sets, text_blocks
-from stackwork.llm.workspace import Workspace
+from stackwork.llm.workspace import Workspace, rows_with_ids
 
 # Fragments looked at for each document. A long document has more; each of the first ones is equal in a
 # pair at the threshold with a chance of 1/e, so such a pair is missed with a chance of 0.63 ** 32 < 1e-6.
@@ -156,10 +156,10 @@ def _rare_pairs(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame
     rarest in common, in the order of their frequency among the members.
     """
     own = parts.join(members, "id").where(F.col("level") == _level(F.col("n")))
-    grams = own.select("id", "n", "component", F.explode("hashes").alias("gram")).distinct()
+    grams = own.select("id", "n", "component", F.explode("hashes").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("documents"))
     order = Window.partitionBy("id").orderBy("documents", "gram")
-    rare = grams.join(counts, "gram").withColumn("place", F.row_number().over(order)).where(
+    rare = grams.join(counts, "gram").withColumn("place", F.dense_rank().over(order)).where(
         f"documents > 1 and place <= n - ceil({percent} * n / 100) + 1").select("gram", "id", "n", "component", "place")
     # the largest component of an n-gram is never paired with itself
     sizes = rare.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("members"))
@@ -188,8 +188,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.col("doc_id").alias("id"), "n", F.explode("fragments").alias("fragment"))
     repeated = keys.groupBy("fragment").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = work.save(keys.join(repeated.select("fragment"), "fragment"))
-    members = shared.select("id").distinct()
-    parts = work.save(_set_parts(docs.join(members, docs["doc_id"] == members["id"], "left_semi"), width, percent))
+    members = work.save(shared.select("id").distinct())
+    parts = work.save(_set_parts(rows_with_ids(docs, members), width, percent))
 
     links, labels, open_pairs = None, None, None
     for turn in range(64):
@@ -225,6 +225,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         labels = work.save(connected_components(work, links))
         if last:
             break
+        # where every pair has had a leader in it, nothing is left to compare
+        unsettled = mixed.where("members - 1 > size(array_distinct(leads))").select("fragment")
+        shared = work.save(shared.join(unsettled, "fragment"))
     if labels is None:
         labels = classes.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     named = classes.join(labels, classes["id"] == labels["node"], "left").select(
@@ -235,5 +238,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates."""
-    found = similar_documents(docs, width, percent).where("component_id = doc_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    work = Workspace(docs.sparkSession, "distinct")
+    found = work.save(similar_documents(docs, width, percent).where("component_id = doc_id").groupBy("doc_id").count())
+    once, repeated = (found.where(c).select("doc_id") for c in ("count = 1", "count > 1"))
+    kept = rows_with_ids(docs, once)
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(rows_with_ids(docs, repeated).dropDuplicates(["doc_id"]))

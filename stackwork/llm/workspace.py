@@ -34,6 +34,22 @@ class Workspace:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+# Ids that may be sent to every executor (some 16 MB).
+BROADCAST_IDS = 1_000_000
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the saved one-column table ``ids``.
+
+    Counted first: a short list goes to every executor, so wide rows stay
+    where they are; a longer one is joined by a shuffle.
+    """
+    wanted = ids.toDF("_id")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return df.join(wanted, df[key] == F.col("_id"), "left_semi")
+
+
 def rank_in_runs(work: Workspace, df: DataFrame, run: str, ties: list[str], out: str) -> DataFrame:
     """Number the rows of each value of ``run`` from 0 in the order of ``ties``, without gaps.
 

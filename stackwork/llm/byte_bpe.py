@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from stackwork.llm.span_hashes import span_hashes, text_blocks
 
 # Pieces kept per Python worker; beyond this the table starts anew.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 _NONE = np.int64(1) << np.int64(62)
 # Leaves of the trees worked at once, so that they stay in the processor's cache.
 _CELLS = 1 << 16
@@ -81,11 +81,11 @@ class ByteBpe:
 
     def _start_cache(self) -> None:
         # Token ids of the pieces seen so far, by piece hash.
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
         for token, i in self.special.items():
             data = np.frombuffer(token.encode(), dtype=np.uint8)
             key = span_hashes(data, np.array([0]), np.array([len(data)]))[0]
-            self.known[int(key)] = np.array([i], dtype=np.uint32)
+            self.known[int(key)] = np.array([i], dtype="<u4").tobytes()
 
     # -- cutting texts into pieces
 
@@ -139,7 +139,7 @@ class ByteBpe:
         at = np.searchsorted(self.keys[:-1], wanted)
         return np.where(self.keys[at] == wanted, self.rank_of[at], _NONE)
 
-    def _merge(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> list[np.ndarray]:
+    def _merge(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> list[bytes]:
         """Token ids of pieces of at most ``width`` bytes, ``width`` a power of two."""
         count, lanes = len(starts), np.arange(width)
         inside = lanes < sizes[:, None]
@@ -187,7 +187,7 @@ class ByteBpe:
                     node = node >> 1
         ids = ids[:, :width]
         kept = ids >= 0
-        flat, ends = ids[kept].astype(np.uint32), np.cumsum(kept.sum(axis=1)).tolist()
+        flat, ends = ids[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
@@ -220,8 +220,8 @@ class ByteBpe:
         if len(new):
             self._learn(data, keys[new], starts[first[new]], (ends - starts)[first[new]])
         pieces = list(map(self.known.__getitem__, keys.tolist()))
-        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        flat, begins = np.concatenate(pieces), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
+        flat, begins = np.frombuffer(b"".join(pieces), dtype="<u4"), np.cumsum(sizes) - sizes
         counts = sizes[where]
         totals = np.cumsum(counts)
         index = np.arange(totals[-1]) + np.repeat(begins[where] - (totals - counts), counts)

@@ -3,8 +3,8 @@
 Group statistics (per dataset, per run, per score bucket) are small, but the
 rows they join to can be dominated by one hot group. A shuffle join would
 send all rows of that group to one task, so the statistics side is
-broadcast, but only after its row count has been measured on a
-checkpointed copy. Beyond the limit the join falls back to a sort-merge
+broadcast, but only after its size has been measured on a checkpointed
+copy. Beyond the limit the join falls back to a sort-merge
 join, where adaptive execution splits skewed partitions.
 
 Group keys may be NULL (an outer-level cell has no inner fold), so keys
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from stackwork.sources.tables import checkpoint_root
 
-# Largest statistics table that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest statistics table, in characters as JSON, that is broadcast to every executor.
+BROADCAST_MAX_SIZE = 64_000_000
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -49,9 +49,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
+def fits_broadcast(table: DataFrame, max_size: int = BROADCAST_MAX_SIZE) -> bool:
+    """Whether all of ``table``, measured as JSON, is small enough for every executor."""
+    size = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_size
+
+
 def join_stats(rows: DataFrame, stats: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_size: int = BROADCAST_MAX_SIZE) -> DataFrame:
     """Join ``stats`` onto ``rows``, broadcasting it when it is proven small."""
     stats = checkpointed(stats)
-    small = stats.count() <= max_rows
-    return join_null_safe(rows, stats, on, how, broadcast_right=small)
+    return join_null_safe(rows, stats, on, how, broadcast_right=fits_broadcast(stats, max_size))

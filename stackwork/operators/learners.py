@@ -7,7 +7,8 @@ cell columns, ``sn``, ``features`` (array<double>), ``label`` and ``role``
 
 Multinomial naive Bayes is fitted for every cell at once as one grouped
 aggregate of class counts and feature sums, which matches MLlib's
-``NaiveBayes`` exactly. The other learners call MLlib's distributed solvers,
+``NaiveBayes`` exactly. Decision trees and random forests are grown for all
+cells together (``operators.trees``). The other learners call MLlib's distributed solvers,
 one fit per cell, a few cells at a time from a thread pool (as
 ``CrossValidator`` does with ``parallelism``); each cell's scores are
 written under the checkpoint root, so the result is one table read back
@@ -23,13 +24,11 @@ from typing import Callable
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -37,6 +36,7 @@ from pyspark.sql import functions as F
 
 from stackwork.functions.math import sigmoid
 from stackwork.operators.joins import checkpointed, join_stats
+from stackwork.operators.trees import forest_fit_score
 from stackwork.sources.tables import checkpoint_root
 
 SEED = 42
@@ -95,11 +95,12 @@ def naive_bayes_score(test: DataFrame, model: DataFrame, cell: list[str], width:
 
 @dataclass(frozen=True)
 class Learner:
-    """An MLlib estimator factory and how to read its positive-class score."""
+    """An MLlib estimator factory and how to read its positive-class score, or a number of trees to grow."""
 
     name: str
-    make: Callable[[int], object]
+    make: Callable[[int], object] | None = None
     margin_score: bool = False
+    trees: int = 0
 
     def score_columns(self, predictions: DataFrame) -> DataFrame:
         if self.margin_score:
@@ -117,10 +118,8 @@ def _mlp(width: int):
 
 
 LEARNERS = {
-    "randomForest": Learner("randomForest", lambda w: RandomForestClassifier(
-        numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=SEED)),
-    "decisiontree": Learner("decisiontree", lambda w: DecisionTreeClassifier(
-        maxDepth=5, maxBins=32, impurity="gini", seed=SEED)),
+    "randomForest": Learner("randomForest", trees=20),
+    "decisiontree": Learner("decisiontree", trees=1),
     "svm": Learner("svm", lambda w: LinearSVC(maxIter=100, tol=1e-3, regParam=0.0), margin_score=True),
     "logistic": Learner("logistic", lambda w: LogisticRegression(
         maxIter=100, regParam=0.0, fitIntercept=True, threshold=0.5)),
@@ -146,14 +145,6 @@ def _cell_filter(cell: list[str], key: tuple) -> Column:
     return cond
 
 
-def cell_class_counts(cells: DataFrame, cell: list[str]) -> dict[tuple, tuple[int, int]]:
-    """(positives, negatives) of each cell's training rows; one small row per cell."""
-    rows = cells.where(F.col("role") == "train").groupBy(*cell).agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
-    ).collect()
-    return {tuple(r[c] for c in cell): (r["pos"], r["neg"]) for r in rows}
-
-
 MAX_CONCURRENT_FITS = 32
 
 
@@ -199,10 +190,19 @@ def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell:
 
     With ``out_dir``, cell folders are named after their keys there, and a
     cell whose folder already holds a committed write is not fitted again:
-    a stopped run resumes by redoing only the cells without output.
+    a stopped run resumes by redoing only the cells without output. Trees
+    are grown for all cells in one job, so ``out_dir`` then holds them all.
     """
     keep = keep or []
     spark = train.sparkSession
+    if learner.trees:
+        if out_dir and _done(spark, out_dir):
+            return spark.read.parquet(out_dir)
+        scored = forest_fit_score(train, test, fit_cell, test_cell, width, learner.trees, keep=keep)
+        if not out_dir:
+            return scored
+        scored.write.mode("overwrite").parquet(out_dir)
+        return spark.read.parquet(out_dir)
     train_data = checkpointed(_vectorised(train)).persist()
     test_data = checkpointed(_vectorised(test)).persist()
     counts = train_data.groupBy(*fit_cell).agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stackwork.operators import runlogs
-from stackwork.operators.joins import BROADCAST_MAX_ROWS, checkpointed
+from stackwork.operators.joins import checkpointed, fits_broadcast
 from stackwork.sources.tables import read_table, scratch_path
 
 REPORT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
@@ -52,7 +52,7 @@ def start_usage_stream(spark: SparkSession, source: str, input_sizes: DataFrame,
         reader = reader.option("pathGlobFilter", file_glob)
     reports = reader.parquet(source)
     sizes = checkpointed(input_sizes.select("dataset", "size"))
-    small = sizes.count() <= BROADCAST_MAX_ROWS
+    small = fits_broadcast(sizes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = usage_from_reports(batch, sizes, small).persist()

@@ -7,7 +7,7 @@ import os
 import random
 
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -76,6 +76,30 @@ def test_learner_finds_planted_signal(spark, name):
         assert r["auc"] > 0.8, (name, r)
 
 
+def test_decision_tree_decides_as_mllib(spark):
+    # Few distinct values, so both place every bin edge alike. MLlib merges leaves of
+    # one class afterwards, which changes shares but no decision.
+    data = planted(spark, n=4000).withColumn(
+        "features", F.transform("features", lambda x: F.round(x * 12) / 12)).withColumn("fv", array_to_vector("features"))
+    train, test = data.where("role = 'train'"), data.where("role = 'test'")
+    ours = {r["sn"]: r["prediction"] for r in learners.fit_score(
+        train, test, ["cell"], ["cell"], learners.LEARNERS["decisiontree"], WIDTH).collect()}
+    for cell in (0, 1):
+        model = DecisionTreeClassifier(maxDepth=5, featuresCol="fv").fit(train.where(F.col("cell") == cell))
+        theirs = model.transform(test.where(F.col("cell") == cell)).select("sn", "prediction").collect()
+        assert sum(ours[r["sn"]] == r["prediction"] for r in theirs) >= 0.99 * len(theirs)
+
+
+def test_forest_depends_on_neither_partitions_nor_other_cells(spark):
+    data = planted(spark)
+
+    def scores(rows):
+        out = learners.fit_score_cells(rows, ["cell"], learners.LEARNERS["randomForest"], WIDTH)
+        return {r["sn"]: r["score"] for r in out.where("cell = 0").collect()}
+
+    assert scores(data.repartition(5)) == pytest.approx(scores(data.where("cell = 0").repartition(2)), abs=1e-12)
+
+
 def test_naive_bayes_finds_planted_signal(spark):
     data = planted(spark)
     scored = learners.naive_bayes_fit_score(data.where("role = 'train'"), data.where("role = 'test'"),

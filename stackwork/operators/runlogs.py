@@ -80,6 +80,33 @@ def report_fields(reports: DataFrame, memory_units: tuple[str, ...] = ("KB", "MB
     )
 
 
+def failed_attempts(reports: DataFrame) -> DataFrame:
+    """One row per attempt without a success line, with what stopped it and the core hours it took.
+
+    A requeued job has several attempts in one file, each from a 'Started'
+    line to the next. Of repeated lines in an attempt the last counts.
+    """
+    lines = F.col("_lines")
+    begins = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.element_at(lines, i).rlike(r"^\s*Started(\s|$)"))
+    path = F.col("path")
+    attempts = reports.select("path", _lines(F.col("content")).alias("_lines")).select(
+        "path", "_lines", begins.alias("_begins")).select(
+        "path", "_lines", "_begins", F.posexplode("_begins").alias("_at", "_from"))
+    end = F.coalesce(F.get("_begins", F.col("_at") + 1), F.size("_lines") + 1)
+    attempts = attempts.select(
+        F.when(path.rlike(REPORT_PATH), F.regexp_extract(path, REPORT_PATH, 1)).alias("dataset"),
+        *[F.regexp_extract(path, REPORT_PATH, i).try_cast("int").alias(c) for i, c in ((2, "run"), (3, "cores"))],
+        (F.col("_at") + 1).cast("int").alias("attempt"), F.slice("_lines", F.col("_from"), end - F.col("_from")).alias("_lines"))
+    started = ctime_to_timestamp(F.regexp_extract(_last_line(lines, r"^\s*Started(\s|$)"), r"^\s*Started at (.*)$", 1))
+    ended = ctime_to_timestamp(F.regexp_extract(
+        _last_line(lines, r"^\s*Results(\s|$)"), r"^\s*Results reported on (.*)$", 1))
+    exited = F.regexp_extract(_last_line(lines, r"^\s*Exited(\s|$)"), r"exit code\s+(-?[0-9]+)", 1)
+    reason = F.regexp_extract(_last_line(lines, r"^\s*TERM_"), r"^\s*(TERM_[^\s:]*)", 1)
+    return attempts.where(~F.exists(lines, lambda line: line.rlike(r"^\s*Successfully(\s|$)"))).select(
+        "dataset", "run", "cores", "attempt", exited.try_cast("int").alias("exit_code"), reason.alias("reason"),
+        (F.col("cores") * F.timestamp_diff("SECOND", started, ended) / 3600.0).alias("lost_core_h"))
+
+
 def input_sizes(files: DataFrame) -> DataFrame:
     """dataset, size: the length of each '<dataset>/<dataset>.arff' input file."""
     m = r"^([^/]+)/([^/]+)\.arff$"
@@ -230,6 +257,7 @@ def timing_phases(timing: DataFrame) -> DataFrame:
 __all__ = [
     "RUN_NAME_PATTERN",
     "report_fields",
+    "failed_attempts",
     "input_sizes",
     "non_cpu_seconds",
     "artifact_rows",

@@ -1,8 +1,9 @@
 """Folds, splits and class-balanced samples as columns.
 
 Every draw hashes (seed, purpose, key) with ``uniform``, so assignments do
-not depend on partitioning and need no shuffle: a fold or a bag is a
-column, never a separate table or a separate job.
+not depend on partitioning: a fold or a bag is a column, never a separate
+table or a separate job. Folds are dealt out in the order of the draws, which
+keeps them equally large in small datasets too.
 """
 
 from __future__ import annotations
@@ -24,27 +25,39 @@ def fold_of(key, k: int, seed: int, purpose: str = "outer", *salt):
     return F.floor(F.lit(k) * uniform(seed, purpose, *salt, key)).cast("int")
 
 
+def deal_folds(df: DataFrame, cell: list[str], k: int, seed: int, purpose: str, col: str) -> DataFrame:
+    """Add ``col`` in 0..k-1: the keys of each ``cell`` in hash order, dealt out in turn.
+
+    Folds of a cell differ by at most one row per ``ROWS_PER_BUCKET`` rows,
+    since a large cell is cut by its draws and each part is dealt by its own task.
+    """
+    sizes = df.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
+    draw = uniform(seed, purpose, *[F.col(c) for c in cell if c != GROUP], F.col(KEY))
+    rows = join_stats(df, sizes, cell).withColumn("_u", draw).withColumn(
+        "_part", F.floor(F.col("_u") * F.ceil(F.col("_rows") / F.lit(ROWS_PER_BUCKET))))
+    turn = F.row_number().over(Window.partitionBy(*cell, "_part").orderBy("_u", KEY)) - 1
+    return rows.withColumn(col, (turn % k).cast("int")).drop("_rows", "_u", "_part")
+
+
 def kfold_assign(df: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, col: str = "fold") -> DataFrame:
     """Add ``col`` in 0..k-1, not stratified; same seed, same folds."""
-    return df.withColumn(col, fold_of(F.col(KEY), k, seed))
+    return deal_folds(df, [GROUP], k, seed, "outer", col)
 
 
-def nested_kfold_assign(df: DataFrame, k_outer: int = 5, k_inner: int = 5,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per sample and outer fold it trains in, with an inner fold.
+def inner_folds(df: DataFrame, own: str, k_outer: int = 5, k_inner: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per sample and outer fold other than its ``own``, with an inner fold.
 
-    The inner fold is drawn independently per outer fold, so each outer
-    training set is split again on its own.
+    Each outer training set is dealt out again on its own.
     """
-    own = fold_of(F.col(KEY), k_outer, seed)
-    exploded = df.withColumn("_own", own).withColumn(
-        "outer_fold", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1)))
-    )
-    return (
-        exploded.where(F.col("outer_fold") != F.col("_own"))
-        .withColumn("inner_fold", fold_of(F.col(KEY), k_inner, seed, "inner", F.col("outer_fold")))
-        .drop("_own")
-    )
+    training = df.withColumn("outer_fold", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1)))).where(
+        F.col("outer_fold") != F.col(own))
+    return deal_folds(training, [GROUP, "outer_fold"], k_inner, seed, "inner", "inner_fold").drop(own)
+
+
+def nested_kfold_assign(df: DataFrame, k_outer: int = 5, k_inner: int = 5,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per sample and outer fold it trains in, with an inner fold."""
+    return inner_folds(kfold_assign(df, k_outer, seed, "_own"), "_own", k_outer, k_inner, seed)
 
 
 def stratified_split(df: DataFrame, train_weight: float = 0.8, test_weight: float = 0.2,
@@ -57,9 +70,8 @@ def stratified_split(df: DataFrame, train_weight: float = 0.8, test_weight: floa
 
 def key_split(df: DataFrame, parts: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Ten-way key split: one row per part and sample, role 'test' in its own part."""
-    own = fold_of(F.col(KEY), parts, seed, "part")
     return (
-        df.withColumn("_own", own)
+        deal_folds(df, [GROUP], parts, seed, "part", "_own")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         .withColumn("role", F.when(F.col("part") == F.col("_own"), "test").otherwise("train"))
         .drop("_own")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackwork.sources.tables import materialize
+from stackwork.sources.tables import materialize, read_back
 
 # A score row is identified by these columns; NULLs compare equal.
 SCORE_KEY = ["run", "sn", "model", "level", "outer_fold", "inner_fold", "bag"]
@@ -77,33 +77,62 @@ def _exists(df: DataFrame, path: str) -> bool:
     return folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder)
 
 
-def merge_into_store(batch: DataFrame, out_dir: str) -> Upsert:
-    """Merge a batch of score rows with the stored rows of the runs and models it touches.
+def merge_rows(stored: DataFrame, batch: DataFrame) -> Upsert:
+    """Merge a batch with stored rows; the store's ``change`` tells what happened to each key.
 
-    Stored rows whose key is not in the batch stay as they are. The merged
-    rows are written to a place of their own first, so the result can replace
-    the partitions it was read from.
+    'kept': the batch lacks the key; 'replaced': both had it; 'added': it is
+    new. Per key the latest write counts, whichever side it comes from.
     """
-    path = f"{out_dir}/store"
-    if not _exists(batch, path):
-        return upsert_scores(batch)
-    stored = batch.sparkSession.read.parquet(path).select(*[F.col(c).cast(t) for c, t in batch.dtypes])
-    touched = stored.join(batch.select("run", "model").distinct(), ["run", "model"], "left_semi").select(*batch.columns)
-    merged = upsert_scores(touched.unionByName(batch))
-    return Upsert(store=materialize(merged.store, batch.sparkSession, "merged-scores"), conflicts=merged.conflicts)
+    cols = batch.columns
+    both = stored.select(*cols, F.lit(True).alias("_old")).unionByName(batch.select(*cols, F.lit(False).alias("_old")))
+    distinct = both.groupBy(*cols).agg(F.bool_or("_old").alias("_old"), F.bool_or(~F.col("_old")).alias("_new"))
+    key = Window.partitionBy(*SCORE_KEY)
+    latest = distinct.repartition("run", "sn").select(
+        *cols, F.max("written_at").over(key).alias("_last"),
+        F.bool_or("_old").over(key).alias("_old"), F.bool_or("_new").over(key).alias("_new"),
+    ).where(F.col("written_at") == F.col("_last")).withColumn("_variants", F.count(F.lit(1)).over(key))
+    change = F.when(~F.col("_new"), "kept").when(F.col("_old"), "replaced").otherwise("added")
+    return Upsert(store=latest.where("_variants = 1").select(*cols, change.alias("change")),
+                  conflicts=latest.where("_variants > 1").select(*cols))
+
+
+def merge_batch(batch: DataFrame, out_dir: str) -> DataFrame:
+    """Merge a batch into the store written below ``out_dir``; return the store with each key's ``change``.
+
+    Only the runs and models in the batch are read, merged and written again;
+    the merged rows go to a place of their own first, so they can replace the
+    partitions they were read from. Conflicting keys are added to the side
+    table. A run and model left with conflicts alone keeps its earlier rows on
+    disk.
+    """
+    spark, path = batch.sparkSession, f"{out_dir}/store"
+    touched = batch.select("run", "model").distinct()
+    stored = read_back(batch, path) if _exists(batch, path) else batch.where(F.lit(False))
+    merged = merge_rows(stored.join(touched, ["run", "model"], "left_semi"), batch)
+    changed = materialize(merged.store, spark, "merged-scores")
+    conflicts = materialize(merged.conflicts, spark, "score-conflicts")
+    _write_store(changed.drop("change"), path)
+    conflicts.write.mode("append").parquet(f"{out_dir}/conflicts")
+    others = read_back(batch, path).join(touched, ["run", "model"], "left_anti").select(*batch.columns)
+    return changed.unionByName(others.withColumn("change", F.lit("kept")))
+
+
+def _write_store(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", "run", "model").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("run", "model").parquet(path)
 
 
-def write_upsert(result: Upsert, out_dir: str, mode: str = "overwrite") -> None:
+def write_upsert(result: Upsert, out_dir: str) -> None:
     """Write the store partitioned by run and model, and the conflicting rows.
 
     Stored runs and models that the result holds are merged with it, all
     others are left alone.
     """
-    if mode == "overwrite":
-        result = Upsert(store=merge_into_store(result.store, out_dir).store, conflicts=result.conflicts)
-    (result.store.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run", "model").parquet(f"{out_dir}/store"))
-    result.conflicts.write.mode(mode).parquet(f"{out_dir}/conflicts")
+    if _exists(result.store, f"{out_dir}/store"):
+        merge_batch(result.store, out_dir)
+    else:
+        _write_store(result.store, f"{out_dir}/store")
+    result.conflicts.write.mode("append").parquet(f"{out_dir}/conflicts")
 
 
 def retry_duplicates(scores: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ platform, dataset and core count.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,11 @@ from stackwork.functions.text import parse_run_name
 from stackwork.operators import runlogs
 from stackwork.operators.joins import join_stats
 from stackwork.operators.ranking import rank_descending
-from stackwork.plans.score_reports import fold_auc_table, poisson_one, _finals
-from stackwork.sources.tables import read_table
+from stackwork.plans.sample_prep import read_csv, write_csv
+from stackwork.plans.score_reports import fold_auc_table, _finals
+from stackwork.sources.tables import read_table, scratch_path
+
+log = logging.getLogger(__name__)
 
 BASE_MODELS = ["randomForest", "logistic", "svm", "naivebayes", "decisiontree"]
 MIN_CPU_SECONDS = 1000.0
@@ -57,7 +62,7 @@ def usage_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def job_usage_report(spark: SparkSession, root: str) -> DataFrame:
+def usage_table(spark: SparkSession, root: str) -> DataFrame:
     """One usage row per succeeded HPC run: input size, time and memory."""
     return usage_rows(spark, root).where("succeeded").select(
         F.col("dataset").alias("data"), "size", "run", "cores", "duration", "cpu", "noncpu", "avemem", "maxmem"
@@ -73,12 +78,20 @@ def failed_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def write_job_usage(spark: SparkSession, root: str, out_dir: str, mode: str = "overwrite") -> int:
     """Write the usage table and the tab-separated failed runs; return the failure count."""
-    job_usage_report(spark, root).write.mode(mode).parquet(f"{out_dir}/usage")
+    usage_table(spark, root).write.mode(mode).parquet(f"{out_dir}/usage")
     failed = failed_runs(spark, root)
     failed.write.mode(mode).option("header", True).option("sep", "\t").csv(f"{out_dir}/failed")
     return spark.read.option("header", True).option("sep", "\t").csv(f"{out_dir}/failed").count()
 
 
+def job_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """The usage table as stored, beside the list of failed runs; their number is logged."""
+    out = scratch_path(spark, "job-usage")
+    failures = write_job_usage(spark, root, out)
+    log.info("%d HPC runs failed; listed in %s/failed", failures, out)
+    return spark.read.parquet(f"{out}/usage")
+
+
 def job_outcomes(spark: SparkSession, root: str, runs: int = 10) -> DataFrame:
     """Expected runs 1-10 of every HPC dataset and core count: succeeded, failed or missing."""
     reports = _reports(spark, root).where(F.col("dataset").isNotNull())
@@ -113,7 +126,7 @@ def non_cpu_time(spark: SparkSession, root: str) -> DataFrame:
 
 def unify_runs(spark: SparkSession, root: str) -> DataFrame:
     """Run records of both platforms in one schema."""
-    hpc = job_usage_report(spark, root).select(
+    hpc = usage_table(spark, root).select(
         F.lit("hpc").alias("platform"), F.col("data").alias("dataset"), "cores", "run",
         F.col("duration").alias("elapsed"), F.col("cpu").alias("cpu_s"), F.col("noncpu").alias("noncpu_s"),
     )
@@ -196,36 +209,31 @@ def speedup_by_cores(spark: SparkSession, root: str) -> DataFrame:
 def bootstrap_interval(spark: SparkSession, root: str, resamples: int = 1000, seed: int = SEED) -> DataFrame:
     """95% percentile bootstrap interval of each mean log time by platform, dataset, cores, measure.
 
-    Each resample gives every row a Poisson(1) count drawn from a hash of
-    (seed, replicate, row), so all replicates are computed in one grouped
-    aggregate over (group, replicate); a replicate that draws no row is
-    skipped.
+    Each resample draws as many values as the group has, with replacement, by
+    hashes of (seed, group, resample, draw). A group holds the repetitions of
+    one configuration, so its values fit in one row.
     """
     profile = time_profile(spark, root)
-    stacked = profile.select(
-        "platform", "dataset", "cores", "run",
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(f"log_{m}").alias("value")) for m in TIME_MEASURES
-        ])).alias("_m"),
-    ).select("platform", "dataset", "cores", "run", "_m.measure", "_m.value").where(F.col("value").isNotNull())
     group = ["platform", "dataset", "cores", "measure"]
-    exact = stacked.groupBy(*group).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("value").alias("mean")
-    )
-    row_id = F.concat_ws("|", "platform", "dataset", "cores", "measure", "run", F.col("value").cast("string"))
-    reps = stacked.withColumn("_rid", row_id).withColumn(
-        "_r", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1)))
-    )
-    weighted = reps.withColumn("_w", poisson_one(fast_uniform(seed, "boot", F.col("_r"), F.col("_rid"))))
-    means = weighted.groupBy(*group, "_r").agg(
-        F.sum(F.col("_w") * F.col("value")).alias("_sx"), F.sum("_w").alias("_sw")
-    ).where(F.col("_sw") > 0).select(*group, (F.col("_sx") / F.col("_sw")).alias("_mean"))
-    bounds = means.groupBy(*group).agg(
-        F.percentile("_mean", F.array(F.lit(0.025), F.lit(0.975))).alias("_b")
-    )
-    return exact.join(bounds, group, "left").select(
-        *group, "n", "mean", F.col("_b")[0].alias("lower"), F.col("_b")[1].alias("upper")
-    )
+    stacked = profile.select("platform", "dataset", "cores", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"log_{m}").alias("value")) for m in TIME_MEASURES
+    ])).alias("_m")).select("platform", "dataset", "cores", "_m.*").where(F.col("value").isNotNull())
+    values = stacked.groupBy(*group).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("value").alias("mean"),
+        F.sort_array(F.collect_list("value")).alias("_values"))
+
+    def drawn(i):
+        draw = fast_uniform(seed, "boot", *[F.col(c) for c in group], F.col("_r"), i)
+        return F.get("_values", F.floor(draw * F.col("n")).cast("int"))
+
+    means = values.withColumn("_r", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).withColumn(
+        "_mean", F.aggregate(F.sequence(F.lit(1), F.col("n").cast("int")), F.lit(0.0), lambda total, i: total + drawn(i))
+        / F.col("n"))
+    bounds = means.groupBy(*group, "n", "mean").agg(F.percentile("_mean", F.array(F.lit(0.025), F.lit(0.975))).alias("_b"))
+    alone = F.col("n") == 1
+    return bounds.select(
+        *group, "n", "mean", F.when(alone, F.col("mean")).otherwise(F.col("_b")[0]).alias("lower"),
+        F.when(alone, F.col("mean")).otherwise(F.col("_b")[1]).alias("upper"))
 
 
 # -------------------------------------------------------- HPC output files
@@ -235,13 +243,16 @@ def model_names(spark: SparkSession, root: str) -> DataFrame:
     return runlogs.classifier_directories(read_table(spark, root, "output_files"))
 
 
-def artifact_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Every compressed result file of HPC runs with the fields its name encodes."""
-    return runlogs.artifact_rows(read_table(spark, root, "output_files"))
+def write_artifact_inventory(spark: SparkSession, root: str, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Write the inventory as tab-separated text and return the written rows."""
+    rows = runlogs.artifact_rows(read_table(spark, root, "output_files"))
+    write_csv(rows, out_dir, "\t", mode)
+    return read_csv(spark, out_dir, rows.schema, "\t")
 
 
-def write_artifact_inventory(spark: SparkSession, root: str, out_dir: str, mode: str = "overwrite") -> None:
-    artifact_inventory(spark, root).write.mode(mode).option("header", True).option("sep", "\t").csv(out_dir)
+def artifact_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every compressed result file of HPC runs with the fields its name encodes, as stored."""
+    return write_artifact_inventory(spark, root, scratch_path(spark, "artifact-inventory"))
 
 
 def _hpc_disk(spark: SparkSession, root: str) -> DataFrame:
@@ -265,6 +276,12 @@ def intermediate_disk(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- cluster listings
 
 def disk_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Disk used per dataset and core count; each group's listing is stored, largest entries first."""
+    write_sorted_listings(spark, root, scratch_path(spark, "sorted-listings"))
+    return disk_usage(spark, root)
+
+
+def disk_usage(spark: SparkSession, root: str) -> DataFrame:
     """Gigabytes used by the disk-measurement runs of each dataset and core count."""
     lines = runlogs.disk_run_lines(read_table(spark, root, "store_listing"))
     return lines.groupBy("dataset", "cores").agg((F.sum("bytes") / 1e6 / 1e3).alias("disk_gb"))
@@ -290,7 +307,7 @@ def write_sorted_listings(spark: SparkSession, root: str, out_dir: str, mode: st
 
 def disk_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Intermediate disk in gigabytes on both platforms per dataset and cores."""
-    cluster = disk_usage_report(spark, root).select(F.lit("cluster").alias("platform"), "dataset", "cores", "disk_gb")
+    cluster = disk_usage(spark, root).select(F.lit("cluster").alias("platform"), "dataset", "cores", "disk_gb")
     hpc = _hpc_disk(spark, root).where(F.col("size").isNotNull()).groupBy("dataset", "cores").agg(
         F.avg((F.col("total_bytes") - F.col("size")) / 1e9).alias("disk_gb")
     ).select(F.lit("hpc").alias("platform"), "dataset", "cores", "disk_gb")
@@ -410,3 +427,45 @@ def run_cost_and_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "run", "dataset", "cores", F.col("elapsed_s").cast("double"), "cpu_h", "disk_gb", "auc"
     )
+
+
+# ------------------------------------------------------------- planning
+
+def job_failure_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Exit code, scheduler's reason and core hours lost of every failed attempt of an HPC job."""
+    return runlogs.failed_attempts(read_table(spark, root, "job_reports"))
+
+
+PLATFORMS = ["hpc", "cluster"]
+CORE_COUNTS = [1, 2, 4, 8, 16, 24]
+
+
+def run_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed seconds to expect of every dataset and core count on both platforms.
+
+    Per platform, ln(elapsed) is fitted by least squares on the logarithms of
+    input size and cores. The fit needs only grouped (co)variances, so it is
+    one aggregate; it is NULL when the runs leave a coefficient open.
+    """
+    sizes = runlogs.input_sizes(read_table(spark, root, "output_files")).where("size > 0")
+    runs = join_stats(valid_runs(spark, root).where("elapsed > 0"), sizes, "dataset").select(
+        "platform", "dataset", "cores", F.ln("elapsed").alias("y"), F.ln("size").alias("s"), F.ln("cores").alias("c"))
+    means = runs.groupBy("platform").agg(
+        *[F.avg(v).alias(v) for v in "ysc"], *[F.var_pop(v).alias(v * 2) for v in "sc"],
+        *[F.covar_pop(a, b).alias(a + b) for a, b in ("sc", "ys", "yc")])
+    spread = F.col("ss") * F.col("cc")
+    free = spread - F.col("sc") * F.col("sc")
+    # sizes and cores that vary together by chance of rounding alone do not count as varying apart
+    known = (F.col("ss") > 1e-12) & (F.col("cc") > 1e-12) & (free > spread * 1e-9)
+    fit = means.where(known).select(
+        "platform", F.col("y").alias("_y"), F.col("s").alias("_s"), F.col("c").alias("_c"),
+        ((F.col("ys") * F.col("cc") - F.col("yc") * F.col("sc")) / free).alias("_by_size"),
+        ((F.col("yc") * F.col("ss") - F.col("ys") * F.col("sc")) / free).alias("_by_cores"))
+    grid = sizes.withColumn("platform", F.explode(F.array(*map(F.lit, PLATFORMS)))).withColumn(
+        "cores", F.explode(F.array(*map(F.lit, CORE_COUNTS))))
+    made = runs.groupBy("platform", "dataset", "cores").agg(F.count(F.lit(1)).alias("runs"))
+    expected = F.exp(F.col("_y") + F.col("_by_size") * (F.ln("size") - F.col("_s"))
+                     + F.col("_by_cores") * (F.ln("cores") - F.col("_c")))
+    return join_stats(grid, fit, "platform", "left").join(made, ["platform", "dataset", "cores"], "left").select(
+        "platform", "dataset", "cores", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
+        expected.alias("predicted_s"))

@@ -2,8 +2,9 @@
 
 Each job takes ``(spark, root)``, reads ``samples`` (and ``scores`` where
 a run's recorded folds are needed) and returns a DataFrame. Folds, bags and
-splits are hash-drawn columns, so none of them needs a shuffle, and the
-same seed always gives the same assignment.
+splits are columns drawn from hashes, so the same seed always gives the same
+assignment. Jobs with a stored result write it, and what they set aside,
+below the checkpoint root, and return the written rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from stackwork.functions.text import parse_run_name
 from stackwork.operators import samples as smp
 from stackwork.operators import sampling
 from stackwork.operators.joins import join_stats
-from stackwork.sources.tables import read_table, scratch_path
+from stackwork.sources.tables import read_back, read_table, scratch_path
 
 SEED = sampling.DEFAULT_SEED
 
@@ -26,8 +27,11 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Valid labeled rows, one per sample key (the quarantine is ``quarantine_samples``)."""
-    return _valid(spark, root)
+    """Valid labeled rows, one per sample key, stored beside the quarantine and the dataset flags."""
+    out = scratch_path(spark, "validated-samples")
+    result = smp.validate(read_table(spark, root, "samples"))
+    smp.write_validation(result, out)
+    return read_back(result.valid, f"{out}/valid")
 
 
 def quarantine_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -166,15 +170,14 @@ def nested_fold_rows(scaled: DataFrame, k_outer: int = 5, k_inner: int = 5, seed
     others (inner_fold NULL). Inner rows, for each outer fold the sample
     trains in: 'test' in its inner fold, 'train' in the other inner folds.
     """
-    own = sampling.fold_of(F.col("sn"), k_outer, seed)
-    base = scaled.withColumn("_own", own)
+    base = sampling.kfold_assign(scaled, k_outer, seed, "_own")
     outer = base.withColumn("outer_fold", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1)))).select(
         "dataset", "sn", F.lit("outer").alias("level"), "outer_fold",
         F.lit(None).cast("int").alias("inner_fold"),
         F.when(F.col("outer_fold") == F.col("_own"), "test").otherwise("train").alias("role"),
         "features", "label",
     )
-    nested = sampling.nested_kfold_assign(base.drop("_own"), k_outer, k_inner, seed).withColumnRenamed(
+    nested = sampling.inner_folds(base, "_own", k_outer, k_inner, seed).withColumnRenamed(
         "inner_fold", "_inner"
     )
     inner = nested.withColumn("inner_fold", F.explode(F.sequence(F.lit(0), F.lit(k_inner - 1)))).select(
@@ -194,9 +197,22 @@ def training_class_gaps(folds: DataFrame) -> DataFrame:
     return counts.where((F.col("pos") == 0) | (F.col("neg") == 0))
 
 
+def store_folds(samples: DataFrame, out_dir: str, mode: str = "errorifexists", seed: int = SEED) -> DataFrame:
+    """Write the quarantine, the nested folds and the training sets lacking a class; return the folds."""
+    validation = smp.validate(samples)
+    smp.write_validation(validation, f"{out_dir}/validation", mode)
+    valid = read_back(validation.valid, f"{out_dir}/validation/valid")
+    folds = nested_fold_rows(smp.minmax_scale(valid), seed=seed)
+    by = ["level", "outer_fold", "inner_fold"]
+    folds.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(f"{out_dir}/folds")
+    stored = read_back(folds, f"{out_dir}/folds")
+    training_class_gaps(stored).write.mode(mode).parquet(f"{out_dir}/class_gaps")
+    return stored
+
+
 def prepare_features(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Scaled features of every valid sample in its 5x5 nested train/test folds."""
-    return nested_fold_rows(smp.minmax_scale(_valid(spark, root)), seed=seed)
+    """Scaled features of every valid sample in its 5x5 nested train/test folds, as stored."""
+    return store_folds(read_table(spark, root, "samples"), scratch_path(spark, "prepared-folds"), seed=seed)
 
 
 class MissingClassError(ValueError):
@@ -205,25 +221,19 @@ class MissingClassError(ValueError):
 
 def write_prepared_folds(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False,
                          seed: int = SEED) -> DataFrame:
-    """Validate, scale and store nested folds as a table partitioned by level and fold.
+    """Store nested folds for later phases and return them.
 
-    Refuses to replace existing output unless ``overwrite``. Datasets with a
-    training set lacking a class are not written; a ``MissingClassError``
-    names the first such fold after the others are stored. Returns the gaps.
+    Refuses to replace existing output unless ``overwrite``. When a dataset
+    has a training set lacking a class, a ``MissingClassError`` names the first
+    such fold after all are stored; ``class_gaps`` lists every one.
     """
-    samples = read_table(spark, root, "samples")
-    validation = smp.validate(samples)
-    smp.write_validation(validation, f"{out_dir}/validation", "overwrite" if overwrite else "errorifexists")
-    folds = nested_fold_rows(smp.minmax_scale(validation.valid), seed=seed)
-    gaps = training_class_gaps(folds).cache()
-    bad = gaps.select("dataset").distinct()
-    good = join_stats(folds, bad, "dataset", "left_anti") if gaps.count() else folds
     mode = "overwrite" if overwrite else "errorifexists"
-    good.write.mode(mode).partitionBy("level", "outer_fold", "inner_fold").parquet(f"{out_dir}/folds")
+    stored = store_folds(read_table(spark, root, "samples"), out_dir, mode, seed)
+    gaps = spark.read.parquet(f"{out_dir}/class_gaps")
     first = gaps.orderBy("dataset", "level", "outer_fold", "inner_fold").first()
     if first is not None:
         raise MissingClassError(
             f"dataset {first['dataset']}: {first['level']} training set of outer fold {first['outer_fold']}"
             f", inner fold {first['inner_fold']} has {first['pos']} positives and {first['neg']} negatives"
         )
-    return gaps
+    return stored

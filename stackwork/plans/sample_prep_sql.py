@@ -57,8 +57,14 @@ scaled_rows AS (
 
 MINMAX_SCALE_SQL = f"WITH {SCALED_ROWS_SQL} SELECT * FROM scaled_rows"
 
-_OUTER_DRAW = uniform_sql("'42'", "'outer'", "sn")
-OUTER_FOLD_SQL = f"CAST(floor(5 * {_OUTER_DRAW}) AS INTEGER)"
+
+def dealt_sql(k: int, purpose: str, by: str, *salt: str) -> str:
+    """Folds 0..k-1 dealt out in turn to the keys of each group in the order of their draws."""
+    draw = uniform_sql("'42'", f"'{purpose}'", *salt, "sn")
+    return f"CAST((row_number() OVER (PARTITION BY {by} ORDER BY {draw}, sn) - 1) % {k} AS INTEGER)"
+
+
+OUTER_FOLD_SQL = dealt_sql(5, "outer", "dataset")
 
 KFOLD_ASSIGN_SQL = f"""
 WITH {VALID_ROWS_SQL}
@@ -70,7 +76,7 @@ WITH {VALID_ROWS_SQL},
 o AS (SELECT dataset, sn, {OUTER_FOLD_SQL} AS own FROM valid_rows),
 x AS (SELECT dataset, sn, own, unnest(range(0, 5)) AS outer_fold FROM o)
 SELECT dataset, sn, CAST(outer_fold AS INTEGER) AS outer_fold,
-  CAST(floor(5 * {uniform_sql("'42'", "'inner'", 'outer_fold', 'sn')}) AS INTEGER) AS inner_fold
+  {dealt_sql(5, 'inner', 'dataset, outer_fold', 'outer_fold')} AS inner_fold
 FROM x WHERE outer_fold <> own
 """
 
@@ -113,7 +119,7 @@ SELECT dataset, sn, CAST(label AS DOUBLE) AS label FROM r WHERE label = minority
 
 KEY_SPLIT_SQL = f"""
 WITH {VALID_ROWS_SQL},
-o AS (SELECT dataset, sn, CAST(floor(10 * {uniform_sql("'42'", "'part'", 'sn')}) AS INTEGER) AS own FROM valid_rows),
+o AS (SELECT dataset, sn, {dealt_sql(10, 'part', 'dataset')} AS own FROM valid_rows),
 x AS (SELECT dataset, sn, own, CAST(unnest(range(0, 10)) AS INTEGER) AS part FROM o)
 SELECT dataset, part, sn, CASE WHEN part = own THEN 'test' ELSE 'train' END AS role FROM x
 """
@@ -140,7 +146,7 @@ outer_rows AS (
   FROM (SELECT *, unnest(range(0, 5)) AS f FROM o)
 ),
 n AS (
-  SELECT *, CAST(floor(5 * {uniform_sql("'42'", "'inner'", 'f', 'sn')}) AS INTEGER) AS inner_own
+  SELECT *, {dealt_sql(5, 'inner', 'dataset, f', 'f')} AS inner_own
   FROM (SELECT *, unnest(range(0, 5)) AS f FROM o) WHERE f <> own
 ),
 inner_rows AS (

@@ -16,7 +16,7 @@ from stackwork.functions.hashing import fast_uniform
 from stackwork.operators import curves
 from stackwork.operators import scores as sc
 from stackwork.operators.joins import checkpointed, join_null_safe
-from stackwork.sources.tables import read_table
+from stackwork.sources.tables import read_back, read_table, scratch_path
 
 RUN_MODEL_LEVEL = ["run", "model", "level"]
 SAMPLE_CELL = ["run", "model", "level", "outer_fold", "inner_fold", "sn"]
@@ -44,8 +44,10 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- store upkeep
 
 def upsert_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Merged score store: one row per score key from its latest write."""
-    return sc.upsert_scores(read_table(spark, root, "scores")).store
+    """Merged score store, as written: one row per score key from its latest write."""
+    scores, out = read_table(spark, root, "scores"), scratch_path(spark, "score-store")
+    sc.write_upsert(sc.upsert_scores(scores), out)
+    return read_back(scores, f"{out}/store")
 
 
 def retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -58,15 +60,17 @@ def outcome_tags(spark: SparkSession, root: str) -> DataFrame:
     return sc.outcome_tags(_current(spark, root))
 
 
-def pooled_base_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Outer-level bag scores of every base model over all outer folds."""
-    rows = _scored(spark, root).where((F.col("level") == "outer") & (F.col("model") != sc.STACKER))
-    return rows.select("run", "model", "sn", "bag", "outer_fold", "score", "prediction", "label")
+def write_pooled_base_scores(current: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Store the outer-level bag scores of all folds by model, so each learner's are read apart."""
+    rows = sc.scored(current).where((F.col("level") == "outer") & (F.col("model") != sc.STACKER)).select(
+        "run", "model", "sn", "bag", "outer_fold", "score", "prediction", "label")
+    rows.hint("rebalance", "model").write.mode(mode).partitionBy("model").parquet(out_dir)
+    return read_back(rows, out_dir)
 
 
-def write_pooled_base_scores(df: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """One table written by model, so each learner's scores are read apart."""
-    df.write.mode(mode).partitionBy("model").parquet(out_dir)
+def pooled_base_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Outer-level bag scores of every base model over all outer folds, as stored."""
+    return write_pooled_base_scores(_current(spark, root), scratch_path(spark, "pooled-scores"))
 
 
 # ------------------------------------------------------------- bag aggregates
@@ -302,20 +306,66 @@ def distinct_samples_approx(spark: SparkSession, root: str, rsd: float = 0.01) -
     return samples.unionByName(scores).select("source", "grp", F.col("approx_keys").cast("bigint"))
 
 
-def ensemble_vs_base_auc(spark: SparkSession, root: str) -> DataFrame:
-    """Pooled AUC of the stacked scores beside each base learner's pooled outer AUC."""
-    rows = sc.labelled(_scored(spark, root))
+def stacked_and_base_auc(rows: DataFrame, digits: int = MEAN_DIGITS) -> DataFrame:
+    """Per run and base learner: its pooled outer-level AUC (bags averaged) and the stacked scores' AUC."""
     stacked = curves.roc_auc(rows.where(F.col("level") == "final"), ["run"]).select(
         "run", F.col("auc").alias("stacked_auc")
     )
     base = rows.where((F.col("level") == "outer") & (F.col("model") != sc.STACKER))
-    means = base.groupBy("run", "model", "sn").agg(mean_score(F.col("score")).alias("score"), F.max("label").alias("label"))
+    means = base.groupBy("run", "model", "sn").agg(
+        F.round(F.avg("score"), digits).alias("score"), F.max("label").alias("label"))
     base_auc = curves.roc_auc(means, ["run", "model"]).select("run", "model", F.col("auc").alias("base_auc"))
-    return base_auc.join(stacked, "run", "left").select(
+    return base_auc.join(stacked, "run", "left")
+
+
+def ensemble_vs_base_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled AUC of the stacked scores beside each base learner's pooled outer AUC."""
+    return stacked_and_base_auc(sc.labelled(_scored(spark, root))).select(
         "run", "model", "base_auc", "stacked_auc", (F.col("stacked_auc") - F.col("base_auc")).alias("gain")
     )
 
 
+# Averages that decide a comparison are rounded to this many places first.
+COMPARED_DIGITS = 9
+
+
+def learner_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Mean AUC, mean rank and wins of the stacker and each base learner over the runs that have all of them."""
+    auc = stacked_and_base_auc(sc.labelled(_scored(spark, root)), COMPARED_DIGITS).where(
+        F.col("model").isin(sc.BASE_MODELS) & F.col("base_auc").isNotNull() & F.col("stacked_auc").isNotNull())
+    of_run = auc.groupBy("run").agg(
+        F.collect_list(F.struct("model", F.col("base_auc").alias("auc"))).alias("_base"), F.first("stacked_auc").alias("_stacked")
+    ).where(F.size("_base") == len(sc.BASE_MODELS))
+    methods = of_run.select("run", F.explode(F.concat("_base", F.array(
+        F.struct(F.lit(sc.STACKER).alias("model"), F.col("_stacked").alias("auc"))))).alias("_m")).select(
+        "run", "_m.model", "_m.auc", F.round("_m.auc", COMPARED_DIGITS).alias("_compared"))
+    first = F.rank().over(Window.partitionBy("run").orderBy(F.desc("_compared")))
+    tied = F.count(F.lit(1)).over(Window.partitionBy("run", "_compared"))
+    return methods.withColumn("_first", first).withColumn("_rank", F.col("_first") + (tied - 1) / 2).groupBy("model").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("auc").alias("mean_auc"), F.avg("_rank").alias("mean_rank"),
+        F.count_if(F.col("_first") == 1).alias("wins"))
+
+
+def bag_count_curve(spark: SparkSession, root: str, bags: int = 10) -> DataFrame:
+    """AUC of each base learner when the first one, two, ... of its bags are averaged.
+
+    Only samples scored in all bags count, so a curve's points are comparable.
+    """
+    store = sc.labelled(sc.scored(sc.upsert_scores(read_table(spark, root, "scores")).store))
+    rows = store.where((F.col("level") == "outer") & (F.col("model") != sc.STACKER)
+                       & F.col("bag").between(0, bags - 1) & ~F.isnan("score"))
+    per_bag = [F.avg(F.when(F.col("bag") == b, F.col("score"))).alias(f"_b{b}") for b in range(bags)]
+    samples = rows.groupBy("run", "model", "outer_fold", "sn", "label").agg(*per_bag).dropna(
+        subset=[f"_b{b}" for b in range(bags)])
+    sums = [F.col("_b0")]
+    for b in range(1, bags):
+        sums.append(sums[-1] + F.col(f"_b{b}"))
+    points = F.array(*[F.struct(F.lit(k).alias("k"), F.round(total / k, COMPARED_DIGITS).alias("score"))
+                       for k, total in enumerate(sums, 1)])
+    curve = samples.select("run", "model", "label", F.explode(points).alias("_p")).select("run", "model", "label", "_p.*")
+    return curves.roc_auc(curve, ["run", "model", "k"]).select("run", "model", "k", "n", "auc")
+
+
 def score_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
     """Samples scored in a fold they trained in, or with zero or several final scores.
 

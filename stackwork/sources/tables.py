@@ -39,6 +39,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table that ``df`` was written to, with the columns and types of ``df``."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 BASE_MODELS = ["randomForest", "logistic", "svm", "naivebayes", "decisiontree"]
 MIN_CPU_SECONDS = 1000.0
 SEED = 42
+# Combinations of first draws that bootstrap resamples are spread over.
+MAX_COMBINATIONS = 1_000_000
 
 
 def _reports(spark: SparkSession, root: str, units=("KB", "MB", "GB", "TB")) -> DataFrame:
@@ -210,8 +212,10 @@ def bootstrap_interval(spark: SparkSession, root: str, resamples: int = 1000, se
     """95% percentile bootstrap interval of each mean log time by platform, dataset, cores, measure.
 
     Each resample draws as many values as the group has, with replacement, by
-    hashes of (seed, group, resample, draw). A group holds the repetitions of
-    one configuration, so its values fit in one row.
+    hashes of (seed, group, resample, draw). The first draws of all resamples
+    together run evenly through their combinations; purely random ones leave
+    the interval of three or four values to chance. A group holds the
+    repetitions of one configuration, so its values fit in one row.
     """
     profile = time_profile(spark, root)
     group = ["platform", "dataset", "cores", "measure"]
@@ -222,9 +226,14 @@ def bootstrap_interval(spark: SparkSession, root: str, resamples: int = 1000, se
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("value").alias("mean"),
         F.sort_array(F.collect_list("value")).alias("_values"))
 
+    seeded = [seed, "boot", *[F.col(c) for c in group], F.col("_r")]
+    place = (F.col("_r") - 1 + fast_uniform(*seeded)) / F.lit(resamples)
+
     def drawn(i):
-        draw = fast_uniform(seed, "boot", *[F.col(c) for c in group], F.col("_r"), i)
-        return F.get("_values", F.floor(draw * F.col("n")).cast("int"))
+        combinations = F.pow("n", i)
+        even = F.floor(place * combinations) % F.col("n")
+        return F.get("_values", F.when(combinations <= MAX_COMBINATIONS, even).otherwise(
+            F.floor(fast_uniform(*seeded, i) * F.col("n"))).cast("int"))
 
     means = values.withColumn("_r", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).withColumn(
         "_mean", F.aggregate(F.sequence(F.lit(1), F.col("n").cast("int")), F.lit(0.0), lambda total, i: total + drawn(i))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -117,7 +117,7 @@ def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(sets) if sets else words[:0]), sizes
 
 
-def text_blocks(texts, limit: int = 1 << 20):
+def text_blocks(texts, limit: int = BLOCK):
     """Cut a column of texts into (start, end) row ranges of at most ``limit`` characters, one row at least."""
     start = size = 0
     for i, text in enumerate(texts):

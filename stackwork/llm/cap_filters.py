@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-A filter is a direction on the sphere; a vector belongs to every filter whose
-direction it is close enough to. Similar vectors share filters with high
+A filter is a direction on the sphere; a vector belongs to the filters whose
+directions it is closest to, equally many for every vector. Similar vectors share filters with high
 probability, and only vectors that share one are compared. Directions are a
 product code: the vector is rotated and cut in two halves, each half has its
 own random codewords, and every pair of codewords is a direction. So a vector
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from stackwork.llm.components import connected_components
 from stackwork.llm.workspace import Workspace
 
-# Filters that a vector belongs to on average, and vectors for each direction.
+# Filters that a vector belongs to, and vectors for each direction.
 FILTERS, SHARE = 24, 12
 # Vectors of one filter that are compared with each other at once.
 BLOCK = 1024
@@ -41,27 +40,27 @@ class CapFilters:
 
     def __init__(self, size: int, vectors: int, seed: int = 7):
         draw = np.random.default_rng(seed)
-        self.words = max(4, 1 << math.ceil(math.log2(max(1, vectors / SHARE)) / 2))
+        self.words = max(4, math.ceil(math.sqrt(vectors / SHARE)))
         self.turn = np.linalg.qr(draw.standard_normal((size, size)))[0]
         self.cut = max(1, size // 2)
         codes = draw.standard_normal((2, self.words, size))
         codes[0, :, self.cut:] = codes[1, :, :self.cut] = 0
         norms = np.linalg.norm(codes, axis=2, keepdims=True)
         self.codes = codes / np.where(norms > 0, norms, 1)
-        spread = math.sqrt(2 / size)
-        self.least = spread * NormalDist().inv_cdf(1 - min(0.4, FILTERS / self.words**2))
 
     def decode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (row, filter) whose direction is close enough, and each row's closest filter."""
+        """Each row's closest directions, as (row, filter)."""
         turned = rows @ self.turn
-        first, second = turned @ self.codes[0].T, turned @ self.codes[1].T
-        best = first.argmax(axis=1) * self.words + second.argmax(axis=1)
-        # only codewords that the best other half can complete
-        row, left = np.nonzero(first >= self.least - second.max(axis=1, keepdims=True))
-        at, right = np.nonzero(first[row, left][:, None] + second[row] >= self.least)
-        owner = np.concatenate([np.arange(len(rows)), row[at]])
-        found = np.unique(np.stack([owner, np.concatenate([best, left[at] * self.words + right])]), axis=1)
-        return found[0], found[1]
+        # the best sums are made of the best codewords of each half
+        best = min(FILTERS, self.words)
+        scores = [turned @ codes.T for codes in self.codes]
+        words = [np.argpartition(s, -best, axis=1)[:, -best:] for s in scores]
+        first, second = (np.take_along_axis(s, w, axis=1) for s, w in zip(scores, words))
+        sums = (first[:, :, None] + second[:, None, :]).reshape(len(rows), -1)
+        names = (words[0][:, :, None] * self.words + words[1][:, None, :]).reshape(len(rows), -1)
+        kept = min(FILTERS, best * best)
+        closest = np.argpartition(sums, -kept, axis=1)[:, -kept:]
+        return np.repeat(np.arange(len(rows)), kept), np.take_along_axis(names, closest, axis=1).ravel()
 
 
 def similar_vectors(table: DataFrame, cosine: float = 0.95) -> DataFrame:

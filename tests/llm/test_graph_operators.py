@@ -89,3 +89,17 @@ def test_vector_links_reach_the_recall_of_brute_force(spark):
     assert true.sum() > 500 and (found <= true).all() and found.sum() >= 0.95 * true.sum()
     assert all(by_id[i]["n_links"] == 0 and by_id[i]["kept"] for i in range(1000, 1006))
     assert by_id[1006]["component_id"] == by_id[0]["component_id"]
+
+
+def test_similar_vectors_share_a_filter_in_tables_of_any_size():
+    draw = np.random.default_rng(1)
+    one = draw.standard_normal((1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away = draw.standard_normal((1000, 64))
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    two = 0.95 * one + (1 - 0.95**2) ** 0.5 * away
+    for vectors in (100, 20_000, 20_000_000):
+        caps = cap_filters.CapFilters(64, vectors)
+        first, second = (set(zip(*(x.tolist() for x in caps.decode(rows)))) for rows in (one, two))
+        assert len({row for row, _ in first & second}) >= 980

@@ -11,6 +11,7 @@ date stays a date.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import date
 from hashlib import blake2b
@@ -29,6 +30,9 @@ _ADDRESS = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
 _DATE = re.compile(r"(\d{4})([-/.])(\d{1,2})\2(\d{1,2})|(\d{1,2})([-/.])(\d{1,2})\6(\d{4})")
 _PHONE = re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}")
 _CARD = re.compile(r"\d(?:[ -]?\d){12,18}")
+# Where a value can start and end in a run of numbers, and how long it can be.
+_START, _END = re.compile(r"(?<!\d)()(?=[+(]?\d)"), re.compile(r"(\d)(?!\d)")
+_SHORTEST, _LONGEST = 7, 37
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
@@ -112,6 +116,41 @@ def _number(text: str, permuter: Permuter) -> str | None:
     return None
 
 
+def _numbers(text: str, permuter: Permuter) -> tuple[str, int]:
+    """A run of digits and separators with every value of a known kind replaced, and how many there are.
+
+    A sentence may go on with a bracket, a blank and a further number, so a run
+    can hold several values, with blanks in them too. It is cut so that the
+    fewest digits stay, in the fewest values. What goes on with a separator of
+    its own, such as a version of five numbers, is something else and stays.
+    """
+    whole = _number(text, permuter)
+    if whole is not None:
+        return whole, 1
+    starts, ends = ([m.end(1) for m in p.finditer(text)] for p in (_START, _END))
+    # for the rest of the run from each start: digits covered, values (negative), and the values themselves
+    best: list[tuple[int, int, tuple | None]] = [(0, 0, None)] * (len(starts) + 1)
+    for i in range(len(starts) - 1, -1, -1):
+        start, best[i] = starts[i], best[i + 1]
+        for end in ends[bisect_left(ends, start + _SHORTEST):bisect_right(ends, start + _LONGEST)]:
+            value = text[start:end]
+            marks = set(value) & set("./-")
+            if text[end:end + 1] in marks and text[end + 1:end + 2].isdigit() or (
+                    start > 1 and text[start - 1] in marks and text[start - 2].isdigit()):
+                continue
+            new = _number(value, permuter)
+            if new is not None:
+                digits, values, after = best[bisect_left(starts, end)]
+                option = digits + sum(map(str.isdigit, value)), values - 1, (start, end, new, after)
+                best[i] = max(best[i], option, key=lambda o: o[:2])
+    out, at, chain = [], 0, best[0][2]
+    while chain:
+        start, end, new, chain = chain
+        out += text[at:start], new
+        at = end
+    return "".join(out) + text[at:], -best[0][1]
+
+
 def pseudonymize(text: str, permuter: Permuter) -> tuple[str, int]:
     """The text with its personal data replaced, and the number of replacements."""
     count = 0
@@ -129,15 +168,8 @@ def pseudonymize(text: str, permuter: Permuter) -> tuple[str, int]:
 
     def number(m: re.Match) -> str:
         nonlocal count
-        # a sentence may go on with a bracket, a blank and a further number
-        whole = m[0]
-        new = _number(whole, permuter)
-        if new is None:
-            parts = re.split(r"( )", whole)
-            swapped = [_number(p, permuter) for p in parts]
-            count += sum(s is not None for s in swapped)
-            return "".join(p if s is None else s for p, s in zip(parts, swapped))
-        count += 1
+        new, found = _numbers(m[0], permuter)
+        count += found
         return new
 
     text = _NUMBER.sub(number, text)

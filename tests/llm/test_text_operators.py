@@ -201,6 +201,18 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert "a1b2c3d4" not in rows[53]["text"]
 
 
+@pytest.mark.parametrize("run", [
+    ["+1 (212) 555-0199", " ", "192.168.7.41"], ["(212) 555-0199", " ", "(212) 555-0198"], ["4539 1488 0343 6467", " ", "2024-02-29"],
+    ["12 ", "212 555 0199", " (", "2024-02-29", ") 7"], ["2024-02-29", "/", "2024-03-01"], ["1.2.3.4.5 ", "+1 (212) 555-0199"[1:], " 3"],
+])
+def test_every_value_in_a_run_of_numbers_gets_its_pseudonym(run):
+    # invented personal data
+    permuter = pseudonyms.Permuter("k")
+    alone = [pseudonyms.pseudonymize(v, permuter) for v in run]
+    assert pseudonyms.pseudonymize("".join(run), permuter) == ("".join(t for t, _ in alone), sum(n for _, n in alone))
+    assert sum(n for _, n in alone) >= 1
+
+
 def test_permutations_are_bijections():
     permuter = pseudonyms.Permuter("k")
     assert len({permuter.number(i, 10, 7, "t") for i in range(70)}) == 70

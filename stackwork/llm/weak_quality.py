@@ -24,9 +24,11 @@ RULES = (
     ("shouted", 0.50, 0.10),    # capitals only
     ("bare_signs", 0.15, 0.03), # no letter or digit
     ("many_signs", 0.40, 0.30), # ends in a sign
-    ("monotone", 0.60, 0.40),   # has come before in the text, of its first 200 words
+    ("monotone", 0.60, 0.40),   # has come before in its window
     ("sign_runs", 0.20, 0.05),  # letters with two signs or more
 )
+# Words in which repetition is looked for at once, so that long texts do not seem more monotone than short ones.
+WINDOW = 200
 SHAPES, WORDS = 64, 4096
 # Documents that the scorer is trained on, at most.
 SAMPLE = 8000
@@ -48,12 +50,11 @@ def _properties(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     shout, bare, sign = (uppers == alnums) & (uppers > 1), alnums == 0, _ALNUM[last] == 0
     runs = (sizes - alnums > 1) & ~bare
     place = np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
-    early = np.flatnonzero(place < 200)
-    seen = np.ones(len(early), dtype=bool)
-    seen[np.unique(hashes[early] ^ (owner[early].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]] = False
-    known = np.bincount(owner[early], seen, len(texts)) / np.maximum(np.minimum(counts, 200), 1)
+    window = np.cumsum(place % WINDOW == 0).astype(np.uint64)
+    known = np.ones(len(starts), dtype=bool)
+    known[np.unique(hashes ^ (window * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]] = False
     share = lambda mask: np.bincount(owner, mask, len(texts)) / np.maximum(counts, 1)
-    shares = np.stack([share(again), share(shout), share(bare), share(sign), known, share(runs)], axis=1)
+    shares = np.stack([share(again), share(shout), share(bare), share(sign), share(known), share(runs)], axis=1)
     shape = again + 2 * shout + 4 * bare + 8 * sign + 16 * runs + 32 * (sizes > 20)
     return counts, shares, shape, (hashes % np.uint64(WORDS)).astype(np.int64)
 

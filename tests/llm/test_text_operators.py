@@ -231,6 +231,14 @@ def test_quality_model_agrees_with_held_out_labels(spark, data_dir):
     assert sum(good) / len(good) > 0.98 and sum(poor) / len(poor) < 0.1
 
 
+def test_repetition_counts_wherever_it_stands_in_a_text():
+    # made-up texts
+    fresh, worn = " ".join(f"w{i}" for i in range(200)), " ".join(["the same few words again"] * 200)
+    place = [r[0] for r in weak_quality.RULES].index("monotone")
+    votes = weak_quality.votes(*weak_quality._properties([fresh, worn, f"{fresh} {worn}", f"{worn} {fresh}", fresh * 5])[:2])
+    assert votes[:4, place].tolist() == [2, 0, 0, 0]
+
+
 def test_quality_of_odd_rows(spark):
     docs = table(spark, [(1, None), (2, ""), (3, "   "), (3, "   ")])
     model = weak_quality.fit_quality(docs)

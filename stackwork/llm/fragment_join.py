@@ -237,11 +237,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates."""
+    """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates.
+
+    Different texts with the same doc_id, or with none, are documents of their
+    own; one without a doc_id stays only where no near-duplicate has one.
+    """
     work = Workspace(docs.sparkSession, "distinct")
-    found = work.save(similar_documents(docs, width, percent).where("component_id = doc_id").groupBy("doc_id").count())
-    once, repeated = (found.where(c).select("doc_id") for c in ("count = 1", "count > 1"))
-    kept = rows_with_ids(docs, once)
-    if repeated.isEmpty():
-        return kept
-    return kept.unionByName(rows_with_ids(docs, repeated).dropDuplicates(["doc_id"]))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    names = work.save(keyed.groupBy("_key").agg(F.min("doc_id").alias("name"), F.count(F.lit(1)).alias("copies")))
+    groups = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("name").isNull(), "name", "_key", "copies")).alias("first")
+    found = work.save(groups.join(names, "_key").groupBy("component_id").agg(first).select("first._key", "first.copies"))
+    once, repeated = (found.where(c).select("_key") for c in ("copies = 1", "copies > 1"))
+    kept = rows_with_ids(keyed, once, "_key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows_with_ids(keyed, repeated, "_key").dropDuplicates(["_key"]))
+    return kept.drop("_key")

@@ -164,6 +164,16 @@ def test_near_duplicates_equal_brute_force(spark, width, percent):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, c in wanted.values()})
 
 
+def test_documents_without_an_own_id_stay(spark):
+    # made-up texts
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [(None, "alone and without an id"), (None, "another one without an id"), (5, "one text of this id"), (5, "quite another text"),
+             (None, f"{long} end"), (9, f"{long} stop"), (8, long), (8, long), (None, long)]
+    kept = fragment_join.distinct_documents(table(spark, texts), 5, 80)
+    assert kept.columns == table(spark, texts).columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([*texts[:4], (8, long)])
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert fragment_join.similar_documents(table(spark, [(1, "a")]).limit(0)).count() == 0
 

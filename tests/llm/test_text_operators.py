@@ -174,6 +174,16 @@ def test_documents_without_an_own_id_stay(spark):
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([*texts[:4], (8, long)])
 
 
+def test_all_pairs_of_a_small_group_are_compared(spark, monkeypatch):
+    # groups of five that have a single fragment in common, so no other one can make up for a missed pair
+    profiles = fragment_join._profiles
+    monkeypatch.setattr(fragment_join, "_profiles", lambda *args: profiles(*args).withColumn(
+        "fragments", F.array(F.expr("doc_id div 5"))))
+    text = lambda i: " ".join(f"g{i // 5}m{max(1, i % 5)}w{w}" for w in range(40)) + (" end" if i % 5 else " stop")
+    rows = fragment_join.similar_documents(table(spark, [(i, text(i)) for i in range(1000)]), 3, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - (i % 5 == 1) for i in range(1000)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert fragment_join.similar_documents(table(spark, [(1, "a")]).limit(0)).count() == 0
 

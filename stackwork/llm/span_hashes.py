@@ -32,7 +32,7 @@ LOWERED_VALUES[65:91] = BYTE_VALUES[97:123]
 _powers = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _powers or len(_powers["up"]) < n:
         size = max(n, BLOCK + 1)
         for name, base in (("up", _BASE), ("down", _INVERSE)):
@@ -51,7 +51,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         base = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, base + BLOCK, side="right")))
         size = int(ends[j - 1] - base)
-        up, down = _power_tables(size + 1)
+        up, down = power_tables(size + 1)
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(values[data[base:base + size]] * up[:size], out=sums[1:])
         first, last = starts[i:j] - base, ends[i:j] - base

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from stackwork.llm import bloom, spelling
+from stackwork.llm import bloom, phrases, spelling
 
 LETTERS = "abcdeé"
 
@@ -55,3 +56,43 @@ def test_words_are_runs_of_latin_letters(spark):
     assert [r["words"] for r in lists.collect()][0] == ["ab", "ÀÉx", "don", "t×y", "ab"]
     assert Counter({r["word"]: r["n"] for r in spelling.count_words(lists, "words", 2, 2).collect()}) == {"ab": 4003}
     assert spelling.spelling_variants(spelling.count_words(lists.limit(0), "words")).count() == 0
+
+
+def plain_collocations(docs, times, limit):
+    """Everything counted phrase by phrase."""
+    counts, totals = defaultdict(Counter), Counter()
+    for _, text, lang in docs:
+        low = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\n-\r]", low):
+            words = re.findall(r"[^ \t]+", piece)
+            totals[lang or "und"] += len(words)
+            for i in range(len(words)):
+                for k in range(1, min(4, len(words) - i) + 1):
+                    counts[lang or "und"][tuple(words[i:i + k])] += 1
+    rows = []
+    for lang, own in counts.items():
+        often = {p: a for p, a in own.items() if len(p) > 1 and a >= times}
+        found = []
+        for p, a in often.items():
+            if any(100 * b >= 80 * a and any(q[i:i + len(p)] == p for i in range(len(q) - len(p) + 1))
+                   for q, b in often.items() if len(q) > len(p)):
+                continue
+            score, _, left, right = min((2000000 * a // (own[p[:k]] + own[p[k:]]), k, own[p[:k]], own[p[k:]]) for k in range(1, len(p)))
+            found.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(found)[:limit], 1):
+            rows.append((lang, rank, phrase.decode(), -a, left, right, totals[lang], -score))
+    return sorted(rows)
+
+
+def test_collocations_equal_brute_force(spark):
+    draw = random.Random(8)
+    fixed = ["New  York\tCity is", "à la carte", "the end. Of", "日本 x×y", "a b a b a b a", "\x1c\x85w \xa0v"]
+    docs = [(1, None, "en"), (2, "", None), (3, " .\n", "en"), (4, "of the " * 3000, "xx")]
+    for i in range(300):
+        parts = [draw.choice(fixed) if draw.random() < 0.5 else draw.choice("abcdefgh") for _ in range(draw.randint(1, 30))]
+        docs.append((i // 2, "".join(p + draw.choice((" ", " ", " ", "  ", "\t", ", ", ".", "\r\n")) for p in parts), draw.choice(("en", "fr", None))))
+    table = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, lang string, phrase string, n int")
+    for times, limit in ((5, 2000), (2, 7)):
+        got = phrases.collocations(table.repartition(5), times=times, limit=limit).collect()
+        assert sorted(map(tuple, got)) == plain_collocations(docs, times, limit)
+    assert phrases.collocations(table.limit(0)).count() == 0

@@ -16,6 +16,8 @@ from stackwork.llm import (
     byte_bpe,
     cap_filters,
     fragment_join,
+    passages,
+    phrases,
     pseudonyms,
     sequence_packing,
     shard_packing,
@@ -91,3 +93,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = shard_packing.shard_documents(read_table(spark, tables_dir, "documents"), 8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of up to four words."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that earlier ones have."""
+    return passages.unrepeated_text(read_table(spark, tables_dir, "documents"))

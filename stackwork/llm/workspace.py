@@ -38,8 +38,8 @@ class Workspace:
 BROADCAST_IDS = 1_000_000
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in the saved one-column table ``ids``.
+def rows_with_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id", how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the saved one-column table ``ids`` (with ``left_anti``: is not).
 
     Counted first: a short list goes to every executor, so wide rows stay
     where they are; a longer one is joined by a shuffle.
@@ -47,7 +47,7 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
     wanted = ids.toDF("_id")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    return df.join(wanted, df[key] == F.col("_id"), "left_semi")
+    return df.join(wanted, df[key] == F.col("_id"), how)
 
 
 def rank_in_runs(work: Workspace, df: DataFrame, run: str, ties: list[str], out: str) -> DataFrame:

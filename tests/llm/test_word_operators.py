@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from stackwork.llm import bloom, phrases, spelling
+from stackwork.llm import bloom, passages, phrases, spelling
 
 LETTERS = "abcdeé"
 
@@ -96,3 +97,49 @@ def test_collocations_equal_brute_force(spark):
         got = phrases.collocations(table.repartition(5), times=times, limit=limit).collect()
         assert sorted(map(tuple, got)) == plain_collocations(docs, times, limit)
     assert phrases.collocations(table.limit(0)).count() == 0
+
+
+def plain_passages(docs, window=50):
+    """Every window looked up in every other document."""
+    words = [re.findall(r"[^ \t-\r]+", text or "") for _, text in docs]
+    least = {}
+    for (key, _), own in zip(docs, words):
+        for i in range(len(own) - window + 1 if key is not None else 0):
+            run = tuple(own[i:i + window])
+            least[run] = min(key, least.get(run, key))
+    rows = []
+    for (key, _), own in zip(docs, words):
+        gone = set()
+        for i in range(len(own) - window + 1 if key is not None else 0):
+            if least[tuple(own[i:i + window])] < key:
+                gone.update(range(i, i + window))
+        kept = " ".join(w for i, w in enumerate(own) if i not in gone)
+        rows.append((key, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
+    return Counter(rows)
+
+
+def test_the_cover_has_every_difference():
+    gaps = {(a - b) % passages.PERIOD for a in passages.COVER for b in passages.COVER}
+    assert gaps == set(range(passages.PERIOD))
+
+
+@pytest.mark.parametrize("most_keys", [passages.MOST_KEYS, 1])
+def test_passages_equal_brute_force(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(passages, "MOST_KEYS", most_keys)  # 1: anchors are joined to their texts
+    draw = random.Random(4)
+    pool = [f"w{i}" for i in range(500)] + ["été", "日本", "\x85"]
+    fixed = [draw.choices(pool, k=n) for n in (49, 50, 51, 80, 200)] + [["la"] * 70]
+    docs = [(None, " ".join(fixed[4])), (500, None), (501, ""), (502, "\n"), (503, "x " * 49), (504, "x " * 49), (505, " ".join(pool * 40))]
+    for i in range(120):
+        parts = []
+        for _ in range(draw.randint(1, 6)):
+            part = list(draw.choice(fixed)) if draw.random() < 0.5 else draw.choices(pool, k=draw.randint(1, 60))
+            if draw.random() < 0.3:
+                part[draw.randrange(len(part))] = "Changed"
+            parts += part
+        docs.append((i, "".join(w + draw.choice((" ", "\n", "\t ")) for w in parts)))
+    docs += [(200 + i, docs[20][1].replace("\n", "  ")) for i in range(5)] + docs[30:33] + [(40, docs[60][1]), (41, docs[20][1])]
+    table = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, name string, starts int")
+    got = passages.unrepeated_text(table.repartition(4)).collect()
+    assert Counter(map(tuple, got)) == plain_passages(docs)
+    assert passages.unrepeated_text(table.limit(0)).count() == 0

@@ -166,10 +166,10 @@ def _cell_folder(base: str, fit_cell: list[str], key: tuple) -> str:
     return f"{base}/cell-{parts}"
 
 
-def _done(spark, path: str) -> bool:
-    """True when ``path`` holds a committed Spark write (its _SUCCESS marker)."""
+def committed(spark, path: str, marker: str = "/_SUCCESS") -> bool:
+    """True when ``path`` holds a committed Spark write (its ``marker``; overwriting single partitions leaves none)."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + marker)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
 
@@ -196,7 +196,7 @@ def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell:
     keep = keep or []
     spark = train.sparkSession
     if learner.trees:
-        if out_dir and _done(spark, out_dir):
+        if out_dir and committed(spark, out_dir):
             return spark.read.parquet(out_dir)
         scored = forest_fit_score(train, test, fit_cell, test_cell, width, learner.trees, keep=keep)
         if not out_dir:
@@ -219,7 +219,7 @@ def fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell:
     paths = [_cell_folder(base, fit_cell, k) for k in keys]
 
     def run(key: tuple, path: str) -> None:
-        if out_dir and _done(spark, path):
+        if out_dir and committed(spark, path):
             return
         test_rows = test_data.where(_cell_filter(test_cell, key[: len(test_cell)]))
         for c, v in list(zip(fit_cell, key))[len(test_cell):]:
@@ -287,6 +287,44 @@ def joint_linear_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str
     return scored.drop("_cid", "_cell", "_fvb", "_fv", "rawPrediction", "probability")
 
 
+# Training rows of one task in a linear fit; small groups then take one short task for each iteration.
+FIT_ROWS = 50_000
+
+
+def linear_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str], test_cell: list[str], learner: Learner,
+                     width: int, parallelism: int | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Fit one linear model per ``fit_cell``, those of one dataset or run (the first cell column) jointly.
+
+    Every group has an MLlib fit of its own, a few at a time, so its scores do
+    not depend on which other groups are in the table. Where fit and test
+    cells are the same, a test cell without training rows is scored 0.5.
+    """
+    group, spark = fit_cell[0], train.sparkSession
+    train, test = checkpointed(train), checkpointed(test)
+    sizes = {r[0]: r[1] for r in train.groupBy(group).count().collect()}
+    tested = {r[0] for r in test.select(group).distinct().collect()}
+    columns = [*fit_cell, "sn", *(keep or []), "label", "score", "prediction"]
+    base = f"{checkpoint_root(spark)}/scores-{learner.name}-{uuid.uuid4().hex}"
+
+    def run(index: int, value) -> str:
+        own = F.col(group).eqNullSafe(F.lit(value))
+        rows = train.where(own).coalesce(-(-sizes[value] // FIT_ROWS))
+        scored = joint_linear_fit_score(rows, test.where(own), fit_cell, test_cell, learner, width)
+        scored.select(*columns).write.parquet(f"{base}/{index}")
+        return f"{base}/{index}"
+
+    groups = sorted((v for v in sizes if v in tested), key=str)
+    with ThreadPoolExecutor(max_workers=pool_size(spark, parallelism)) as pool:
+        paths = list(pool.map(inheritable_thread_target(run), range(len(groups)), groups))
+    same = list(fit_cell) == list(test_cell)
+    unfitted = join_stats(test, train.select(*test_cell).distinct(), test_cell, "left_anti") if same else test.limit(0)
+    for c in fit_cell:
+        if c not in test.columns:
+            unfitted = unfitted.withColumn(c, F.lit(None).cast(train.schema[c].dataType))
+    unfitted = unfitted.withColumn("score", F.lit(0.5)).withColumn("prediction", F.lit(0.0)).select(*columns)
+    return spark.read.parquet(*paths).unionByName(unfitted) if paths else unfitted
+
+
 def fit_score_cells(cells: DataFrame, cell: list[str], learner: Learner, width: int,
                     parallelism: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """``fit_score`` on a long table whose ``role`` column marks 'train' and 'test' rows."""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from stackwork.operators import learners
 from stackwork.operators import samples as smp
 from stackwork.plans import cross_validation, ensemble
 
@@ -44,15 +47,56 @@ def test_whole_run_scores_each_sample_once_and_resumes(spark, data_dir, tmp_path
     assert len(rows) == len({r["sn"] for r in rows}) == _valid_count(spark, root, "sollet7")
     assert {r["run"] for r in rows} == {"sollet7_8_0101-1001"}
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
-    assert [r["stage"] for r in first.timings.collect()] == ["prepare", "inner", "outer", "stack"]
+    times = sorted(first.timings.collect(), key=lambda r: r["started"])
+    assert [r["stage"] for r in times] == ensemble.STAGES
+    assert all(a["ended"] <= b["started"] for a, b in zip(times, times[1:])) and all(r["started"] <= r["ended"] for r in times)
     # Outer-stage scores never come from a model that saw the sample.
-    outer = spark.read.parquet(os.path.join(out, "outer"))
-    folds = spark.read.parquet(os.path.join(out, "folds"))
+    outer = spark.read.parquet(os.path.join(out, "outer_scores"))
+    folds = spark.read.parquet(os.path.join(out, "prepare_features"))
     own = folds.where("level = 'outer' AND role = 'test'").select("sn", F.col("outer_fold").alias("own"))
     assert outer.join(own, "sn").where(F.col("outer_fold") != F.col("own")).count() == 0
-    # A second run over the same folder refits nothing that has output and gives the same rows.
+    # Called again, a finished run is read back with the times it took.
     again = ensemble.run_ensemble(spark, samples, out, cores=8, tag="0101-1001", datasets=["sollet7"])
-    assert sorted(r["sn"] for r in again.final.collect()) == sorted(r["sn"] for r in rows)
+    assert sorted(again.final.collect()) == sorted(rows) and sorted(again.timings.collect()) == sorted(times)
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, data_dir, tmp_path, monkeypatch):
+    root = os.path.join(data_dir, "sf0.01")
+    samples, out = spark.read.parquet(os.path.join(root, "samples.parquet")), str(tmp_path / "run")
+    fitted, fit = [], ensemble.base_scores
+
+    def stops_at_logistic(train, test, cell, models, parallelism):
+        if models == ["logistic"] and "logistic" not in fitted:
+            fitted.append("logistic")
+            raise RuntimeError("stopped")
+        fitted.append(models[0])
+        return fit(train, test, cell, models, parallelism)
+
+    monkeypatch.setattr(ensemble, "base_scores", stops_at_logistic)
+    monkeypatch.setattr(ensemble, "MODELS", models := ["naivebayes", "logistic"])
+    run = {"cores": 8, "tag": "0101-1001", "datasets": ["caddis2", "sollet7"], "models": models, "parallelism": 1}
+    with pytest.raises(RuntimeError, match="stopped"):
+        monkeypatch.setattr(ensemble, "SLOWEST", models)
+        ensemble.run_ensemble(spark, samples, out, **run)
+    assert fitted == ["naivebayes", "logistic", "logistic"]  # one dataset stopped, the other was finished
+    monkeypatch.setattr(ensemble, "stack", lambda rows, **_: rows.where("level = 'outer'").select(
+        "run", "sn", "outer_fold", "score", "prediction", "label"))  # two learners give no full stacker input
+    ensemble.run_ensemble(spark, samples, out, **run)
+    # of the inner stage only the stopped dataset is fitted, then the outer stage
+    assert fitted[3:] == ["logistic", "naivebayes", "logistic", "logistic"]
+
+
+def test_linear_scores_do_not_depend_on_other_datasets(spark):
+    draw = random.Random(2)
+    rows = [(d, i, [x := draw.random(), draw.random()], float(x + draw.gauss(0, 0.4) > 0.5)) for d in ("a", "b", "c") for i in range(60)]
+    table = spark.createDataFrame(rows, "dataset string, sn long, features array<double>, label double").withColumn("fold", F.lit(0))
+    only = table.where("dataset = 'a'")
+    cell, learner = ["dataset", "fold"], learners.LEARNERS["logistic"]
+    train = table.where("dataset != 'c'")
+    together = learners.linear_fit_score(train, table, cell, cell, learner, 2).collect()
+    alone = {r["sn"]: r["score"] for r in learners.linear_fit_score(only, only, cell, cell, learner, 2).collect()}
+    assert {r["sn"]: r["score"] for r in together if r["dataset"] == "a"} == pytest.approx(alone, abs=1e-9)
+    assert {r["score"] for r in together if r["dataset"] == "c"} == {0.5} and len(together) == 180
 
 
 def test_stack_scores_one_row_per_outer_sample(spark, data_dir):

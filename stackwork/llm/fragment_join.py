@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackwork.llm.bloom import ShardedBloom
 from stackwork.llm.components import connected_components
 from stackwork.llm.span_hashes import mix, shingle_sets, text_blocks
 from stackwork.llm.workspace import Workspace, rows_with_ids
@@ -149,18 +150,39 @@ def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return total.where(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b")
 
 
-def _rare_pairs(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _shared_grams(own: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``own`` with only those hashes that may be in the saved table ``shared`` (gram), by a Bloom filter."""
+    keys = shared.select(F.lit(0).cast("bigint").alias("shard"), F.col("gram").alias("hash"))
+    bloom = own.sparkSession.sparkContext.broadcast(ShardedBloom({0: shared.count()}).fill(keys))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                ends = np.cumsum(batch["hashes"].map(len))[:-1]
+                hashes = np.concatenate(batch["hashes"].to_numpy())
+                known = bloom.value.holds(np.zeros(len(hashes), dtype=np.int64), hashes.astype(np.uint64))
+                batch["hashes"] = [h[k] for h, k in zip(np.split(hashes, ends), np.split(known, ends))]
+                yield batch
+
+    return own.mapInPandas(run, "id bigint, n bigint, component bigint, hashes array<bigint>")
+
+
+def _rare_pairs(work: Workspace, members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of ``members`` (id, n, component) in different components.
 
     Of n n-grams, a pair at the threshold has one of the n - ceil(percent * n) + 1
-    rarest in common, in the order of their frequency among the members.
+    rarest in common. n-grams of a single component come first in that order and
+    can't be common, so only the others are looked at, by their frequency.
     """
-    own = parts.join(members, "id").where(F.col("level") == _level(F.col("n")))
-    grams = own.select("id", "n", "component", F.explode("hashes").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("documents"))
-    order = Window.partitionBy("id").orderBy("documents", "gram")
-    rare = grams.join(counts, "gram").withColumn("place", F.dense_rank().over(order)).where(
-        f"documents > 1 and place <= n - ceil({percent} * n / 100) + 1").select("gram", "id", "n", "component", "place")
+    own = parts.join(members, "id").where(F.col("level") == _level(F.col("n"))).select("id", "n", "component", "hashes")
+    counts = work.save(own.select("component", F.explode("hashes").alias("gram")).groupBy("gram").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("documents")).where(
+        "low < high").select("gram", "documents"))
+    grams = _shared_grams(own, counts).select("id", "n", "component", F.explode("hashes").alias("gram")).distinct().join(counts, "gram")
+    whole = Window.partitionBy("id")
+    rare = grams.withColumn("place", F.row_number().over(whole.orderBy("documents", "gram")) + F.col("n") - F.count(F.lit(1)).over(whole)).where(
+        f"place <= n - ceil({percent} * n / 100) + 1").select("gram", "id", "n", "component", "place")
+    rare = work.save(rare)
     # the largest component of an n-gram is never paired with itself
     sizes = rare.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("members"))
     main = sizes.groupBy("gram").agg(F.max(F.struct("members", "component")).alias("main"), F.count(F.lit(1)).alias("kinds"))
@@ -210,7 +232,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         last = open_pairs <= open_rows or (before is not None and open_pairs > before / 2)
         if last:
             left = rows.join(mixed.select("fragment"), "fragment").select("id", "n", "component").distinct()
-            near = _rare_pairs(work.save(left), parts, percent)
+            near = _rare_pairs(work, work.save(left), parts, percent)
         else:
             lead = mixed.select("fragment", F.explode(F.array_distinct("leads")).alias("lead")).select(
                 "fragment", F.col("lead.one.id").alias("a"), F.col("lead.one.n").alias("n_a"),

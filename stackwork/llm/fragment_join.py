@@ -249,7 +249,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             break
         # where every pair has had a leader in it, nothing is left to compare
         unsettled = mixed.where("members - 1 > size(array_distinct(transform(leads, x -> x.one.id)))").select("fragment")
-        shared = work.save(shared.join(unsettled, "fragment"))
+        settled, shared = shared, work.save(shared.join(unsettled, "fragment"))
+        work.drop(settled, mixed)
     if labels is None:
         labels = classes.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     named = classes.join(labels, classes["id"] == labels["node"], "left").select(

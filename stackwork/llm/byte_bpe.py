@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from stackwork.llm.span_hashes import span_hashes, text_blocks
 
 # Pieces kept per Python worker; beyond this the table starts anew.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 _NONE = np.int64(1) << np.int64(62)
 # Leaves of the trees worked at once, so that they stay in the processor's cache.
 _CELLS = 1 << 16
@@ -77,9 +77,10 @@ class ByteBpe:
         self.keys = np.append(keys[self.rank_of], _NONE)
         self.rank_of = np.append(self.rank_of, 0)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._start_cache()
+        self.start_cache()
 
-    def _start_cache(self) -> None:
+    def start_cache(self) -> None:
+        """Forget all pieces. Tasks end with it: their worker may stay and do other work."""
         # Token ids of the pieces seen so far, by piece hash.
         self.known: dict[int, bytes] = {}
         for token, i in self.special.items():
@@ -215,7 +216,7 @@ class ByteBpe:
         ends = np.append(starts[1:], len(data))
         keys, first, where = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(keys) > CACHED_PIECES:
-            self._start_cache()
+            self.start_cache()
         new = np.flatnonzero([k not in self.known for k in keys.tolist()])
         if len(new):
             self._learn(data, keys[new], starts[first[new]], (ends - starts)[first[new]])
@@ -264,6 +265,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", key: str
                 data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
                 yield pd.DataFrame({"key": batch["key"].iloc[a:b].to_numpy(),
                                     "token_ids": [data[x:y] for x, y in zip([0, *ends], ends)]})
+        bpe.start_cache()
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))

@@ -57,6 +57,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int =
                         start, piece = stop, piece + 1
                     at += count
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        bpe.start_cache()
 
     return docs.select("doc_id", "text").mapInPandas(run, PIECES)
 

@@ -128,6 +128,8 @@ def test_resume_refits_only_missing_cells(spark, data_dir):
     stopped = scores.where(~dropped)
     missing = resume.missing_cells(sc.current_scores(stopped))
     assert missing.count() == before + 1
+    torn = scores.where(~(dropped & (F.col("sn") % 2 == 0)))
+    assert resume.missing_cells(sc.current_scores(torn)).count() == before + 1
     out = resume.resume_runs(spark, samples, stopped).collect()
     assert [(r["run"], r["cells_refitted"]) for r in out] == [("sollet7_16_0918-1009", before + 1)]
     assert out[0]["n"] > 0 and 0.0 <= out[0]["auc"] <= 1.0

@@ -7,8 +7,9 @@ cell columns, ``sn``, ``features`` (array<double>), ``label`` and ``role``
 
 Multinomial naive Bayes is fitted for every cell at once as one grouped
 aggregate of class counts and feature sums, which matches MLlib's
-``NaiveBayes`` exactly. Decision trees and random forests are grown for all
-cells together (``operators.trees``). The other learners call MLlib's distributed solvers,
+``NaiveBayes`` exactly. For the thousands of bags of an ensemble run, decision
+trees and random forests are grown for all cells together
+(``operators.trees``). The other learners call MLlib's distributed solvers,
 one fit per cell, a few cells at a time from a thread pool (as
 ``CrossValidator`` does with ``parallelism``); each cell's scores are
 written under the checkpoint root, so the result is one table read back
@@ -17,25 +18,30 @@ rather than a union of hundreds of plans.
 
 from __future__ import annotations
 
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
+    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
+    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwork.functions.math import sigmoid
-from stackwork.operators.joins import checkpointed, join_stats
+from stackwork.operators.joins import BROADCAST_MAX_SIZE, checkpointed, join_stats
 from stackwork.operators.trees import forest_fit_score
 from stackwork.sources.tables import checkpoint_root
 
@@ -124,6 +130,10 @@ LEARNERS = {
     "logistic": Learner("logistic", lambda w: LogisticRegression(
         maxIter=100, regParam=0.0, fitIntercept=True, threshold=0.5)),
     "naivebayes_mllib": Learner("naivebayes", lambda w: NaiveBayes(smoothing=1.0, modelType="multinomial")),
+    "randomForest_mllib": Learner("randomForest", lambda w: RandomForestClassifier(
+        numTrees=20, maxDepth=5, maxBins=32, impurity="gini", seed=SEED)),
+    "decisiontree_mllib": Learner("decisiontree", lambda w: DecisionTreeClassifier(
+        maxDepth=5, maxBins=32, impurity="gini", seed=SEED)),
     "perceptron": Learner("perceptron", _mlp),
     "boostedTrees": Learner("boostedTrees", lambda w: GBTClassifier(
         maxIter=20, maxDepth=5, stepSize=0.1, seed=SEED)),
@@ -357,44 +367,47 @@ def naive_bayes_fit_score(train: DataFrame, test: DataFrame, fit_cell: list[str]
 # --------------------------------------------------------- SGD logistic
 
 def sgd_logistic_score_cells(cells: DataFrame, cell: list[str], width: int, iterations: int = 100,
-                             step: float = 1.0, keep: list[str] | None = None,
-                             parallelism: int | None = None) -> DataFrame:
-    """Logistic regression by stochastic gradient descent, per cell.
-
-    Uses the RDD-based ``LogisticRegressionWithSGD`` (full batch, with an
-    intercept), several cells at a time; scoring is a column dot product
-    with the fitted weights, which are the only values the driver holds.
+                             step: float = 1.0, penalty: float = 0.01, tolerance: float = 0.001,
+                             keep: list[str] | None = None) -> DataFrame:
+    """Logistic regression by full-batch gradient descent with an L2 penalty, for all cells at once.
+
+    A step is one aggregate: the gradient of every cell is a grouped sum over
+    its training rows. Step i moves by ``step`` / sqrt(i); a cell whose weights
+    change by less than ``tolerance`` (relative to their norm) stays as it is.
+    The driver holds only the weights, one row for each cell. A test cell
+    without training rows has zero weights and so a score of 0.5.
     """
-    from pyspark.mllib.classification import LogisticRegressionWithSGD
-    from pyspark.mllib.regression import LabeledPoint
-
-    keep = keep or []
+    keep, spark = keep or [], cells.sparkSession
     data = checkpointed(cells)
-    keys = sorted(
-        [tuple(r[c] for c in cell) for r in data.where(F.col("role") == "test").select(*cell).distinct().collect()],
-        key=str,
-    )
-
-    def fit(key: tuple) -> tuple:
-        train = data.where(_cell_filter(cell, key) & (F.col("role") == "train")).select("features", "label")
-        points = train.rdd.map(lambda r: LabeledPoint(r["label"], r["features"]))
-        model = LogisticRegressionWithSGD.train(points, iterations=iterations, step=step, intercept=True)
-        return (*key, [float(w) for w in model.weights], float(model.intercept))
+    ids = [tuple(r) for r in data.select(*cell).distinct().collect()]
+    number = spark.createDataFrame([(*k, i) for i, k in enumerate(ids)], data.select(*cell).schema.add("_cid", "integer"))
+    with_bias = F.concat(F.col("features"), F.array(F.lit(1.0)))
+    data = checkpointed(join_stats(data.withColumn("_x", with_bias), number, cell)).persist()
+    train = data.where(F.col("role") == "train")
+    weights, moving = np.zeros((len(ids), width + 1)), np.ones(len(ids), dtype=bool)
+
+    def chance(rows: DataFrame) -> tuple[DataFrame, Column]:
+        """``rows`` beside their cell's weights, and the chance of a positive."""
+        table = spark.createDataFrame([(i, w) for i, w in enumerate(weights.tolist()) if moving[i]], "_cid int, _w array<double>")
+        dot = reduce(Column.__add__, [F.col("_x")[j] * F.col("_w")[j] for j in range(width + 1)])
+        return rows.join(F.broadcast(table) if weights.nbytes <= BROADCAST_MAX_SIZE else table, "_cid"), sigmoid(dot)
 
-    spark = cells.sparkSession
-    with ThreadPoolExecutor(max_workers=pool_size(spark, parallelism)) as pool:
-        rows = list(pool.map(inheritable_thread_target(fit), keys))
-    schema_cells = data.select(*cell).schema
-    from pyspark.sql import types as T
-
-    schema = T.StructType(list(schema_cells.fields) + [
-        T.StructField("_w", T.ArrayType(T.DoubleType())), T.StructField("_b", T.DoubleType())])
-    weights = spark.createDataFrame(rows, schema)
-    test = data.where(F.col("role") == "test")
-    joined = join_stats(test, weights, cell)
-    dot = F.col("_b")
-    for j in range(width):
-        dot = dot + F.col("features")[j] * F.col("_w")[j]
-    return joined.select(*cell, "sn", *keep, "label", sigmoid(dot).alias("score")).withColumn(
-        "prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0)
-    )
+    try:
+        for i in range(1, iterations + 1):
+            if not moving.any():
+                break
+            rows, p = chance(train)
+            error = rows.withColumn("_e", p - F.col("label"))
+            slopes = error.groupBy("_cid").agg(*[F.avg(F.col("_e") * F.col("_x")[j]) for j in range(width + 1)]).collect()
+            found = np.array([r[0] for r in slopes], dtype=int)
+            moving &= np.isin(np.arange(len(ids)), found)
+            rate, before = step / math.sqrt(i), weights.copy()
+            weights[found] = weights[found] * (1 - rate * penalty) - rate * np.array([r[1:] for r in slopes]).reshape(-1, width + 1)
+            if i > 1:
+                moving &= np.linalg.norm(weights - before, axis=1) >= tolerance * np.maximum(np.linalg.norm(weights, axis=1), 1)
+        moving[:] = True
+        rows, p = chance(data.where(F.col("role") == "test"))
+        return checkpointed(rows.select(*cell, "sn", *keep, "label", p.alias("score"))).withColumn(
+            "prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))
+    finally:
+        data.unpersist()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwork.operators.joins import join_stats
+from stackwork.sources.tables import read_back
 
 KEY = "sn"
 GROUP = "dataset"
@@ -116,10 +117,13 @@ def validate(samples: DataFrame) -> Validation:
 
 
 def write_validation(result: Validation, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write the valid table, the quarantine and the dataset flags under ``out_dir``."""
-    result.valid.write.mode(mode).partitionBy(GROUP).parquet(f"{out_dir}/valid")
+    """Write the valid table, the quarantine and the dataset flags under ``out_dir``.
+
+    The flags are taken from the written table, so rows are validated once.
+    """
+    result.valid.hint("rebalance", GROUP).write.mode(mode).partitionBy(GROUP).parquet(f"{out_dir}/valid")
     result.quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
-    result.flags.write.mode(mode).parquet(f"{out_dir}/flags")
+    dataset_flags(read_back(result.valid, f"{out_dir}/valid")).write.mode(mode).parquet(f"{out_dir}/flags")
 
 
 def assemble_features(valid: DataFrame) -> DataFrame:

@@ -61,11 +61,12 @@ def upsert_scores(scores: DataFrame) -> Upsert:
 
     Keys whose latest write still holds two different rows are conflicts;
     they are left out of the store and returned separately. The result does
-    not depend on the order in which batches were appended.
+    not depend on the order in which batches were appended. Both parts are read
+    from one written table, so the batches are merged once.
     """
     current = current_scores(scores)
     variants = F.count(F.lit(1)).over(Window.partitionBy(*SCORE_KEY))
-    tagged = current.withColumn("_variants", variants)
+    tagged = materialize(current.withColumn("_variants", variants), scores.sparkSession, "tagged-scores")
     store = tagged.where(F.col("_variants") == 1).drop("_variants")
     conflicts = tagged.where(F.col("_variants") > 1).drop("_variants")
     return Upsert(store=store.select(*scores.columns), conflicts=conflicts.select(*scores.columns))

@@ -23,7 +23,7 @@ from stackwork.operators.joins import join_stats
 from stackwork.operators.ranking import rank_descending
 from stackwork.plans.sample_prep import read_csv, write_csv
 from stackwork.plans.score_reports import fold_auc_table, _finals
-from stackwork.sources.tables import read_table, scratch_path
+from stackwork.sources.tables import materialize, read_table, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -64,25 +64,28 @@ def usage_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def usage_table(spark: SparkSession, root: str) -> DataFrame:
+def usage_table(reports: DataFrame) -> DataFrame:
     """One usage row per succeeded HPC run: input size, time and memory."""
-    return usage_rows(spark, root).where("succeeded").select(
+    return reports.where("succeeded").select(
         F.col("dataset").alias("data"), "size", "run", "cores", "duration", "cpu", "noncpu", "avemem", "maxmem"
     )
 
 
+def failures(reports: DataFrame) -> DataFrame:
+    """(data, run, cores) of every report without a success line."""
+    return reports.where(~F.col("succeeded")).select(F.col("dataset").alias("data"), "run", "cores")
+
+
 def failed_runs(spark: SparkSession, root: str) -> DataFrame:
     """(data, run, cores) of every report without a success line."""
-    return _reports(spark, root).where(~F.col("succeeded")).select(
-        F.col("dataset").alias("data"), "run", "cores"
-    )
+    return failures(_reports(spark, root))
 
 
 def write_job_usage(spark: SparkSession, root: str, out_dir: str, mode: str = "overwrite") -> int:
     """Write the usage table and the tab-separated failed runs; return the failure count."""
-    usage_table(spark, root).write.mode(mode).parquet(f"{out_dir}/usage")
-    failed = failed_runs(spark, root)
-    failed.write.mode(mode).option("header", True).option("sep", "\t").csv(f"{out_dir}/failed")
+    parsed = materialize(usage_rows(spark, root), spark, "parsed-reports")
+    usage_table(parsed).write.mode(mode).parquet(f"{out_dir}/usage")
+    failures(parsed).write.mode(mode).option("header", True).option("sep", "\t").csv(f"{out_dir}/failed")
     return spark.read.option("header", True).option("sep", "\t").csv(f"{out_dir}/failed").count()
 
 

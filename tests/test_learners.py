@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -67,7 +68,7 @@ def test_joint_linear_fit_matches_per_cell(spark, name):
         assert auc_a[c] > 0.7
 
 
-@pytest.mark.parametrize("name", ["randomForest", "decisiontree", "logistic", "svm", "perceptron", "boostedTrees"])
+@pytest.mark.parametrize("name", ["randomForest", "decisiontree", "randomForest_mllib", "decisiontree_mllib", "logistic", "svm", "perceptron", "boostedTrees"])
 def test_learner_finds_planted_signal(spark, name):
     data = planted(spark)
     scored = learners.fit_score_cells(data, ["cell"], learners.LEARNERS[name], WIDTH, parallelism=2)
@@ -76,6 +77,23 @@ def test_learner_finds_planted_signal(spark, name):
         assert r["auc"] > 0.8, (name, r)
 
 
+def test_gradient_descent_of_all_cells_equals_one_cell_in_numpy(spark):
+    data = planted(spark, n=400, cells=3)
+    data = data.where("cell < 2 or role = 'test'")  # the last cell has nothing to learn from
+    scored = {r["sn"]: r["score"] for r in learners.sgd_logistic_score_cells(data, ["cell"], WIDTH, iterations=8, tolerance=0.0).collect()}
+    rows = data.collect()
+    for cell in (0, 1, 2):
+        x, y = (np.array([v(r) for r in rows if r["cell"] == cell and r["role"] == "train"])
+                for v in (lambda r: [*r["features"], 1.0], lambda r: r["label"]))
+        w = np.zeros(WIDTH + 1)
+        for i in range(1, 9 if len(x) else 1):
+            w = w - (0.01 * w + x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(x)) / i ** 0.5
+        for r in rows:
+            if r["cell"] == cell and r["role"] == "test":
+                assert scored.pop(r["sn"]) == pytest.approx(1 / (1 + np.exp(-np.dot(w, [*r["features"], 1.0]))), abs=1e-9)
+    assert not scored
+
+
 def test_decision_tree_decides_as_mllib(spark):
     # Few distinct values, so both place every bin edge alike. MLlib merges leaves of
     # one class afterwards, which changes shares but no decision.

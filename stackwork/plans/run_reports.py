@@ -131,7 +131,7 @@ def non_cpu_time(spark: SparkSession, root: str) -> DataFrame:
 
 def unify_runs(spark: SparkSession, root: str) -> DataFrame:
     """Run records of both platforms in one schema."""
-    hpc = usage_table(spark, root).select(
+    hpc = usage_table(usage_rows(spark, root)).select(
         F.lit("hpc").alias("platform"), F.col("data").alias("dataset"), "cores", "run",
         F.col("duration").alias("elapsed"), F.col("cpu").alias("cpu_s"), F.col("noncpu").alias("noncpu_s"),
     )

@@ -68,33 +68,39 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     ``n_links`` counts the other vectors linked directly, copies among them;
     ``component_id`` is the smallest vec_id reachable, ``kept`` says that it is
-    the row's own. Null, empty and zero vectors, those with null or non-finite
-    components, and those of another length than most, link with nothing.
-    Repeated rows are copies and link with each other.
+    the row's own. Null, empty and zero vectors and those with null or
+    non-finite components link with nothing; others link with vectors of their
+    own length, each length having filters of its own. Repeated rows are copies
+    and link with each other. Other columns are ignored; an empty table gives an
+    empty table.
     """
     work = Workspace(table.sparkSession, "vectors")
     usable = table.select("vec_id", "embedding").where(
         "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
         " and exists(embedding, x -> x != 0)")
     copies = work.save(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    lengths = copies.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    size, number = lengths[0] if lengths else (1, 0)
+    size = F.size("embedding").alias("size")
+    numbers = copies.groupBy(size).agg(F.count(F.lit(1)).alias("number"))
+    sized = copies.select("id", "embedding", size).join(numbers, "size")
 
     def filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        caps = CapFilters(size, number)
+        caps, made_for = None, None
         for batch in batches:
-            for a in range(0, len(batch), BLOCK):
-                part = batch.iloc[a:a + BLOCK]
-                owner, found = caps.decode(_matrix(part["embedding"]))
-                yield pd.DataFrame({"filter": found, "id": part["id"].to_numpy()[owner]})
-
-    distinct = copies.where(F.size("embedding") == size)
-    members = work.save(distinct.select("id", "embedding").mapInPandas(filters, "filter bigint, id bigint"))
+            for (length, number), same in batch.groupby(["size", "number"]):
+                if made_for != length:
+                    caps, made_for = CapFilters(length, number), length
+                for a in range(0, len(same), BLOCK):
+                    part = same.iloc[a:a + BLOCK]
+                    owner, found = caps.decode(_matrix(part["embedding"]))
+                    yield pd.DataFrame({"size": length, "filter": found, "id": part["id"].to_numpy()[owner]})
+
+    members = work.save(sized.mapInPandas(filters, "size int, filter bigint, id bigint"))
     # a large filter is compared block by block
-    blocks = members.groupBy("filter").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
-    dealt = members.join(blocks, "filter").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    place = ["size", "filter"]
+    blocks = members.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
+    dealt = members.join(blocks, place).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     tasks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "filter", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id")
+        *place, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         low, high = group["low"].iloc[0], group["high"].iloc[0]
@@ -105,8 +111,8 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95) -> DataFrame:
         a, b = one["id"].to_numpy()[left], two["id"].to_numpy()[right]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b].drop_duplicates()
 
-    with_vectors = tasks.join(distinct.select("id", "embedding"), "id")
-    links = work.save(with_vectors.groupBy("filter", "low", "high").applyInPandas(compare, "a bigint, b bigint").distinct())
+    with_vectors = tasks.join(copies.select("id", "embedding"), "id")
+    links = work.save(with_vectors.groupBy(*place, "low", "high").applyInPandas(compare, "a bigint, b bigint").distinct())
     both = links.union(links.select("b", "a"))
     near = both.join(copies.select(F.col("id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("near"))
     parts = work.save(connected_components(work, links))

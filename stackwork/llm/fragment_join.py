@@ -263,17 +263,24 @@ def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """``docs`` with one document, that of the smallest doc_id, for each group of near-duplicates.
 
     Different texts with the same doc_id, or with none, are documents of their
-    own; one without a doc_id stays only where no near-duplicate has one.
+    own; one without a doc_id stays only where no near-duplicate has one. Of
+    repeated rows one stays. All columns of ``docs`` are returned, whatever
+    their names.
     """
     work = Workspace(docs.sparkSession, "distinct")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    names = work.save(keyed.groupBy("_key").agg(F.min("doc_id").alias("name"), F.count(F.lit(1)).alias("copies")))
-    groups = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), width, percent).select(
+    key = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    ids = keyed.select(F.col(key).alias("_key"), "doc_id", "text")
+    names = work.save(ids.groupBy("_key").agg(F.min("doc_id").alias("name"), F.count(F.lit(1)).alias("copies")))
+    groups = similar_documents(ids.select(F.col("_key").alias("doc_id"), "text"), width, percent).select(
         F.col("doc_id").alias("_key"), "component_id").distinct()
     first = F.min(F.struct(F.col("name").isNull(), "name", "_key", "copies")).alias("first")
     found = work.save(groups.join(names, "_key").groupBy("component_id").agg(first).select("first._key", "first.copies"))
     once, repeated = (found.where(c).select("_key") for c in ("copies = 1", "copies > 1"))
-    kept = rows_with_ids(keyed, once, "_key")
+    kept = rows_with_ids(keyed, once, key)
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows_with_ids(keyed, repeated, "_key").dropDuplicates(["_key"]))
-    return kept.drop("_key")
+        # rows with one key are repeats only if their texts are the same: among very many documents keys collide
+        digest = key + "_"
+        again = rows_with_ids(keyed, repeated, key).withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
+        kept = kept.unionByName(again.dropDuplicates(["doc_id", digest]).drop(digest))
+    return kept.drop(key)

@@ -98,7 +98,7 @@ def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum(counts)
     shingles = np.zeros(len(words), dtype=np.uint64)
     for k in range(width):
-        shingles[:len(words) - k] += mix(words[k:], 10 + k)
+        shingles[:max(0, len(words) - k)] += mix(words[k:], 10 + k)
     sets = []
     for end, n in zip(ends.tolist(), counts.tolist()):
         start = end - n

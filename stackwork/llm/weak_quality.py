@@ -125,8 +125,9 @@ def _pattern(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Estimate the rules' accuracies over all documents and train the scorer.
 
-    ``sample`` bounds the documents that train the scorer, drawn by a hash of
-    doc_id.
+    ``sample`` bounds the documents that train the scorer: those with the
+    smallest hashes of doc_id and text, so documents with null and repeated ids
+    are drawn like others. Repeated rows count once.
     """
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,16 +150,20 @@ def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> QualityModel:
             texts = batch["text"].fillna("").tolist()
             for a, b in text_blocks(texts):
                 counts, shares, shape, word = _properties(texts[a:b])
+                draws = batch["draw"].iloc[a:b].to_numpy()
                 labels, ends, rows = label_of[_pattern(counts, shares)], np.cumsum(counts), []
                 for i in np.flatnonzero(counts).tolist():
                     own = slice(ends[i] - counts[i], ends[i])
                     index, number = np.unique(np.concatenate([shape[own], SHAPES + word[own]]), return_counts=True)
-                    rows.append((index, number / counts[i], labels[i]))
-                yield pd.DataFrame(rows, columns=["index", "value", "label"])
-
-    part = min(1.0, sample / max(int(weights.sum()), 1))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 40)) < int(part * (1 << 40)))
-    rows = drawn.select("text").mapInPandas(features, "index array<int>, value array<double>, label double").toPandas()
+                    rows.append((draws[i], index, number / counts[i], labels[i]))
+                yield pd.DataFrame(rows, columns=["draw", "index", "value", "label"])
+
+    # a little over the bound is drawn, so that nearly always enough are
+    part = min(1.0, (1.05 * sample + 100) / max(int(weights.sum()), 1))
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("train")), F.lit(1 << 40))
+    drawn = docs.select("text", draw.alias("draw")).where(F.col("draw") < int(part * (1 << 40)))
+    found = drawn.mapInPandas(features, "draw bigint, index array<int>, value array<double>, label double")
+    rows = found.dropDuplicates(["draw"]).orderBy("draw").limit(sample).toPandas()
     return QualityModel(label_of, train_scorer(list(zip(rows["index"], rows["value"])), rows["label"].to_numpy(dtype=float)))
 
 

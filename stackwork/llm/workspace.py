@@ -47,7 +47,7 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id", how: str =
     wanted = ids.toDF("_id")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    return df.join(wanted, df[key] == F.col("_id"), how)
+    return df.join(wanted, df[key] == wanted["_id"], how)
 
 
 def rank_in_runs(work: Workspace, df: DataFrame, run: str, ties: list[str], out: str) -> DataFrame:

@@ -91,6 +91,21 @@ def test_vector_links_reach_the_recall_of_brute_force(spark):
     assert by_id[1006]["component_id"] == by_id[0]["component_id"]
 
 
+def test_vectors_link_within_their_own_length(spark):
+    draw = np.random.default_rng(5)
+    many = [(i, draw.standard_normal(3).tolist(), "x") for i in range(300)]
+    few = [(1000, [1.0, 2.0], "x"), (1001, [2.0, 4.1], "x"), (1002, [2.0, -1.0], "x"), (1003, [5.0], "x"), (1004, [0.5], "x"), (1005, [-1.0], "x")]
+    table = spark.createDataFrame(many + few, "vec_id long, embedding array<float>, filter string")
+    got = {r["vec_id"]: r for r in cap_filters.similar_vectors(table).collect()}
+    assert [got[i]["n_links"] for i in range(1000, 1006)] == [1, 1, 0, 1, 1, 0]
+    assert [got[i]["component_id"] for i in range(1000, 1006)] == [1000, 1000, 1002, 1003, 1003, 1005]
+    rows = np.array([v for _, v, _ in many])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    true = (rows @ rows.T >= 0.95).sum() - 300
+    assert 0.9 * true <= sum(got[i]["n_links"] for i in range(300)) <= true
+    assert cap_filters.similar_vectors(table.limit(0)).count() == 0
+
+
 def test_similar_vectors_share_a_filter_in_tables_of_any_size():
     draw = np.random.default_rng(1)
     one = draw.standard_normal((1000, 64))

@@ -174,6 +174,12 @@ def test_documents_without_an_own_id_stay(spark):
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([*texts[:4], (8, long)])
 
 
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = table(spark, [(1, "one text"), (2, "another"), (2, "another")]).selectExpr("*", "doc_id AS _key", "'x' AS _id", "7 AS component_id")
+    kept = fragment_join.distinct_documents(docs, 5, 80)
+    assert kept.columns == docs.columns and sorted(r["_key"] for r in kept.collect()) == [1, 2]
+
+
 def test_all_pairs_of_a_small_group_are_compared(spark, monkeypatch):
     # groups of five that have a single fragment in common, so no other one can make up for a missed pair
     profiles = fragment_join._profiles
@@ -259,6 +265,18 @@ def test_repetition_counts_wherever_it_stands_in_a_text():
     assert votes[:4, place].tolist() == [2, 0, 0, 0]
 
 
+def test_training_sample_is_bounded_for_null_and_repeated_ids(spark, monkeypatch):
+    # made-up texts: a third have no id, a third share one, a third are one repeated row
+    docs = table(spark, [(None, f"a text number {i}") for i in range(1000)] + [(1, f"some text number {i}") for i in range(1000)]
+                 + [(2, "the same row")] * 1000)
+    seen = []
+    train = weak_quality.train_scorer
+    monkeypatch.setattr(weak_quality, "train_scorer", lambda rows, labels: seen.append(len(rows)) or train(rows, labels))
+    weak_quality.fit_quality(docs, 300)
+    weak_quality.fit_quality(docs, 5000)
+    assert 150 <= seen[0] <= 300 and seen[1] == 2001
+
+
 def test_quality_of_odd_rows(spark):
     docs = table(spark, [(1, None), (2, ""), (3, "   "), (3, "   ")])
     model = weak_quality.fit_quality(docs)

@@ -22,7 +22,7 @@ def parse_run_name(name: Column) -> dict[str, Column]:
 
     return {
         "dataset": part(1),
-        "cores": part(2).cast("int"),
+        "cores": part(2).try_cast("int"),
         "day": part(3),
         "rep": part(4).cast("int"),
     }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwork.sources.tables import materialize, read_back
@@ -72,6 +72,16 @@ def upsert_scores(scores: DataFrame) -> Upsert:
     return Upsert(store=store.select(*scores.columns), conflicts=conflicts.select(*scores.columns))
 
 
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """Rows of the merged store with a 0/1 label and a number as score."""
+    return labelled(scored(upsert_scores(scores).store)).where(~F.isnan("score"))
+
+
+def is_stacked() -> Column:
+    """Whether a row holds a sample's final, stacked score."""
+    return (F.col("model") == STACKER) & (F.col("level") == "final") & F.col("inner_fold").isNull() & F.col("bag").isNull()
+
+
 def _exists(df: DataFrame, path: str) -> bool:
     context = df.sparkSession.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,6 +9,8 @@ shuffle. Malformed text gives NULL fields rather than an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def _after_colon(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_extract(line, r"^[^:]*:(.*)$", 1), r"\s+", " "))
 
 
-def report_fields(reports: DataFrame, memory_units: tuple[str, ...] = ("KB", "MB", "GB", "TB")) -> DataFrame:
-    """One row per report file with everything the analyses need.
+def report_fields(reports: DataFrame, memory_units: tuple[str, ...] = ("KB", "MB", "GB", "TB"), keep: Sequence[str] = ()) -> DataFrame:
+    """One row per report file with everything the analyses need, after the input columns in ``keep``.
 
     Columns: dataset, run, cores (from '<dataset>/r<run>/n<cores>.stdout'),
     succeeded (any line starting 'Successfully'), started, ended, duration
@@ -65,6 +67,7 @@ def report_fields(reports: DataFrame, memory_units: tuple[str, ...] = ("KB", "MB
         return F.when(path.rlike(REPORT_PATH), F.regexp_extract(path, REPORT_PATH, i))
 
     return reports.select(
+        *keep,
         path_part(1).alias("dataset"),
         path_part(2).try_cast("int").alias("run"),
         path_part(3).try_cast("int").alias("cores"),

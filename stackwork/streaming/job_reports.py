@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from stackwork.operators import runlogs
 from stackwork.operators.joins import checkpointed, fits_broadcast
-from stackwork.sources.tables import read_table, scratch_path
+from stackwork.sources.tables import read_table, scratch_path, stream_source
 
 REPORT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())])
 USAGE_COLUMNS = ["data", "size", "run", "cores", "duration", "cpu", "noncpu", "avemem", "maxmem"]
@@ -88,8 +88,7 @@ def stream_job_reports(spark: SparkSession, root: str) -> DataFrame:
     """Usage table built by streaming ``job_reports`` to completion; equals ``job_usage_report``."""
     base = scratch_path(spark, "stream-job-reports")
     sizes = runlogs.input_sizes(read_table(spark, root, "output_files"))
-    query = start_usage_stream(spark, root, sizes,
-                               os.path.join(base, "out"), os.path.join(base, "checkpoint"),
-                               file_glob="job_reports.parquet")
+    query = start_usage_stream(spark, stream_source(root, "job_reports"), sizes,
+                               os.path.join(base, "out"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return read_usage(spark, os.path.join(base, "out"))

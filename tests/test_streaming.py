@@ -41,6 +41,16 @@ def test_registered_report_stream_equals_batch(spark, data_dir):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_streams_read_tables_kept_as_folders(spark, data_dir, tmp_path):
+    root = str(tmp_path)
+    for name in ("job_reports", "output_files", "scores"):
+        _split(spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")), os.path.join(root, f"{name}.parquet"), 3)
+    for got, want in ((report_stream.stream_job_reports, run_reports.job_usage_report),
+                      (score_stream.stream_score_auc, score_reports.roc_auc)):
+        rows = want(spark, root).collect()
+        assert rows and normalized(got(spark, root).collect()) == normalized(rows)
+
+
 def test_score_stream_replaces_retried_cells(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "odd")
     scores = spark.read.parquet(os.path.join(root, "scores.parquet"))

@@ -68,6 +68,20 @@ def test_joint_linear_fit_matches_per_cell(spark, name):
         assert auc_a[c] > 0.7
 
 
+def test_more_datasets_need_no_more_jobs(spark):
+    one = planted(spark, n=300, cells=1).withColumn("dataset", F.lit("a"))
+    four = one.drop("dataset").withColumn("dataset", F.explode(F.array(*map(F.lit, "abcd"))))
+
+    def jobs(data):
+        group = f"fits-{id(data)}"
+        spark.sparkContext.setJobGroup(group, "linear fits")
+        learners.linear_fit_score(data.where("role = 'train'"), data.where("role = 'test'"), ["dataset", "cell"], ["dataset", "cell"],
+                                  learners.LEARNERS["logistic"], WIDTH)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(four) < 1.5 * jobs(one)
+
+
 @pytest.mark.parametrize("name", ["randomForest", "decisiontree", "randomForest_mllib", "decisiontree_mllib", "logistic", "svm", "perceptron", "boostedTrees"])
 def test_learner_finds_planted_signal(spark, name):
     data = planted(spark)

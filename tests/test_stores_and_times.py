@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,12 @@ def test_csv_keeps_text_as_it_is(spark, tmp_path):
     sample_prep.write_csv(df, path)
     back = {r["k"]: r["t"] for r in sample_prep.read_csv(spark, path, df.schema).collect()}
     assert [back[i] for i in range(len(texts))] == texts
+
+
+def test_a_larger_store_is_merged_by_more_tasks(spark, data_dir, monkeypatch):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "scores.parquet"))
+    usual = sc.current_scores(rows)
+    monkeypatch.setattr(sc, "TASK_ROWS", 1000)
+    spread = sc.current_scores(rows)
+    assert spread.rdd.getNumPartitions() == -(-rows.count() // 1000)
+    assert spread.count() == usual.count() and spread.exceptAll(usual).isEmpty()

@@ -75,3 +75,22 @@ def test_a_larger_store_is_merged_by_more_tasks(spark, data_dir, monkeypatch):
     spread = sc.current_scores(rows)
     assert spread.rdd.getNumPartitions() == -(-rows.count() // 1000)
     assert spread.count() == usual.count() and spread.exceptAll(usual).isEmpty()
+
+
+def _writes(spark, samples: int):
+    return spark.range(samples).selectExpr(
+        "concat('a_1_0101-100', id % 1) as run", "id as sn", "substr('svm', id % 1) as model", "substr('outer', id % 1) as level", "int(id % 1) as outer_fold", "nullif(int(id % 1), 0) as inner_fold", "int(id % 1) as bag",
+        "id / 1000.0D as score", "1.0D as prediction", "1.0D as label", "timestamp_ntz'2025-01-01' as written_at")
+
+
+def test_no_task_of_a_merge_gets_more_rows_than_planned(spark, monkeypatch):
+    monkeypatch.setattr(sc, "TASK_ROWS", 200)
+    merged = sc.current_scores(_writes(spark, 1000))
+    assert merged.rdd.getNumPartitions() == 5 and merged.count() == 1000
+
+
+def test_a_large_model_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sc, "WRITTEN_ROWS", 100)
+    sc.write_upsert(sc.upsert_scores(_writes(spark, 1000)), str(tmp_path))
+    assert len(list(tmp_path.glob("store/run=*/model=svm/*.parquet"))) > 5
+    assert spark.read.parquet(f"{tmp_path}/store").count() == 1000

@@ -257,12 +257,12 @@ def weighted_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Class-size-weighted precision and recall, and AUC, per run, model and level."""
     rows = sc.labelled(_scored(spark, root))
     lab, pred = F.col("label"), F.col("prediction")
-    counts = rows.groupBy(*RUN_MODEL_LEVEL).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(lab == c).alias(f"lab{c}") for c in (0, 1)],
-        *[F.count_if(pred == c).alias(f"pred{c}") for c in (0, 1)],
-        *[F.count_if((lab == c) & (pred == c)).alias(f"hit{c}") for c in (0, 1)],
-    )
+    # one table of counts per score serves all metrics, so the store is read and merged once
+    counted = {f"lab{c}": lab == c for c in (0, 1)} | {f"pred{c}": pred == c for c in (0, 1)} | {
+        f"hit{c}": (lab == c) & (pred == c) for c in (0, 1)}
+    per_score = checkpointed(rows.groupBy(*RUN_MODEL_LEVEL, "score").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(is_so).alias(name) for name, is_so in counted.items()]))
+    counts = per_score.groupBy(*RUN_MODEL_LEVEL).agg(*[F.sum(c).alias(c) for c in ("n", *counted)])
 
     def part(c: int, of: str) -> F.Column:
         return F.coalesce(F.try_divide(F.col(f"hit{c}").cast("double"), F.col(f"{of}{c}").cast("double")), F.lit(0.0))
@@ -270,7 +270,8 @@ def weighted_metrics(spark: SparkSession, root: str) -> DataFrame:
     share = {c: F.col(f"lab{c}") / F.col("n") for c in (0, 1)}
     wp = share[0] * part(0, "pred") + share[1] * part(1, "pred")
     wr = share[0] * part(0, "lab") + share[1] * part(1, "lab")
-    auc = curves.roc_auc(rows, RUN_MODEL_LEVEL).select(*RUN_MODEL_LEVEL, "auc")
+    classes = per_score.select(*RUN_MODEL_LEVEL, "score", F.col("lab1").alias("pos"), F.col("lab0").alias("neg"))
+    auc = curves.auc_from_running(curves.running_counts(classes, RUN_MODEL_LEVEL), RUN_MODEL_LEVEL).select(*RUN_MODEL_LEVEL, "auc")
     return counts.select(
         *RUN_MODEL_LEVEL, wp.alias("weighted_precision"), wr.alias("weighted_recall")
     ).join(auc, RUN_MODEL_LEVEL, "left")

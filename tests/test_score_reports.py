@@ -50,3 +50,8 @@ def test_bucketed_running_counts_match_sql(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(curves, "ROWS_PER_BUCKET", 40)
     root = os.path.join(data_dir, "sf0.01")
     assert_matches_sql(getattr(jobs, name)(spark, root), root, CASES[name])
+
+
+def test_weighted_metrics_merge_the_store_once(spark, data_dir):
+    found = jobs.weighted_metrics(spark, os.path.join(data_dir, "sf0.001"))
+    assert found.count() > 0 and found.inputFiles() == []  # all from the written counts

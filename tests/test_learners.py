@@ -8,7 +8,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -154,3 +154,18 @@ def test_naive_bayes_scores_match_sql(spark, data_dir, folder):
 
     root = os.path.join(data_dir, folder)
     assert_matches_sql(fold_models.naive_bayes_scores(spark, root), root, NAIVE_BAYES_SCORES_SQL)
+
+
+def test_a_small_fit_runs_in_one_task(spark):
+    seen = []
+
+    class Watched(LogisticRegression):
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    rows = spark.range(200).selectExpr("cast(id % 2 as int) as cell", "id as sn", "array(id % 7 * 1.0D, id % 5 * 1.0D) as features",
+                                       "cast(id % 3 = 0 as double) as label").repartition(8)
+    scored = learners.fit_score(rows, rows, ["cell"], ["cell"], learners.Learner("watched", lambda w: Watched(maxIter=3)), 2)
+    assert scored.select("sn").distinct().count() == scored.count() == 200
+    assert seen == [1, 1]

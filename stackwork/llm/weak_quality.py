@@ -32,6 +32,8 @@ WINDOW = 200
 SHAPES, WORDS = 64, 4096
 # Documents that the scorer is trained on, at most.
 SAMPLE = 8000
+# Of these, documents whose frequencies are in memory together.
+TRAINED_AT_ONCE = 500
 _UPPER, _ALNUM = np.zeros(256, dtype=np.int32), np.zeros(256, dtype=np.int32)
 _UPPER[65:91] = 1
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
@@ -86,18 +88,29 @@ def estimate_accuracies(patterns: np.ndarray, weights: np.ndarray, turns: int =
 
 
 def train_scorer(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, turns: int = 150) -> np.ndarray:
-    """Logistic regression on feature frequencies; the last weight is the constant."""
+    """Logistic regression on feature frequencies; the last weight is the constant.
+
+    ``rows``: for each document its features and how often each occurs. Every
+    word counts twice, by its shape and by itself. Documents are taken a block
+    at a time, so frequencies exist for one block only.
+    """
     weights, squares = np.zeros(SHAPES + WORDS + 1), np.full(SHAPES + WORDS + 1, 1e-8)
-    if not rows:
-        return weights
-    index = np.concatenate([r[0] for r in rows]).astype(np.int64)
-    value = np.concatenate([r[1] for r in rows])
-    owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    for _ in range(turns):
-        score = np.bincount(owner, weights[index] * value, len(rows)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels) / len(rows)
-        slope = np.bincount(index, error[owner] * value, len(weights)) + 1e-6 * weights
-        slope[-1] = error.sum()
+    blocks = []
+    for at in range(0, len(rows), TRAINED_AT_ONCE):
+        index, number = (np.concatenate(x) for x in zip(*rows[at:at + TRAINED_AT_ONCE]))
+        sizes = np.array([len(r[0]) for r in rows[at:at + TRAINED_AT_ONCE]])
+        words = np.array([r[1].sum() / 2 for r in rows[at:at + TRAINED_AT_ONCE]])
+        blocks.append((index, number, sizes, words, labels[at:at + TRAINED_AT_ONCE]))
+    for _ in range(turns if rows else 0):
+        slope = 1e-6 * weights
+        slope[-1] = 0
+        for index, number, sizes, words, goal in blocks:
+            owner = np.repeat(np.arange(len(goal)), sizes)
+            value = number / words[owner]
+            score = np.bincount(owner, weights[index] * value, len(goal)) + weights[-1]
+            error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - goal) / len(rows)
+            slope += np.bincount(index, error[owner] * value, len(weights))
+            slope[-1] += error.sum()
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)
     return weights
@@ -155,16 +168,17 @@ def fit_quality(docs: DataFrame, sample: int = SAMPLE) -> QualityModel:
                 for i in np.flatnonzero(counts).tolist():
                     own = slice(ends[i] - counts[i], ends[i])
                     index, number = np.unique(np.concatenate([shape[own], SHAPES + word[own]]), return_counts=True)
-                    rows.append((draws[i], index, number / counts[i], labels[i]))
-                yield pd.DataFrame(rows, columns=["draw", "index", "value", "label"])
+                    rows.append((draws[i], index.astype(np.uint16).tobytes(), number.astype(np.uint32).tobytes(), labels[i]))
+                yield pd.DataFrame(rows, columns=["draw", "index", "number", "label"])
 
     # a little over the bound is drawn, so that nearly always enough are
     part = min(1.0, (1.05 * sample + 100) / max(int(weights.sum()), 1))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("train")), F.lit(1 << 40))
     drawn = docs.select("text", draw.alias("draw")).where(F.col("draw") < int(part * (1 << 40)))
-    found = drawn.mapInPandas(features, "draw bigint, index array<int>, value array<double>, label double")
+    found = drawn.mapInPandas(features, "draw bigint, index binary, number binary, label double")
     rows = found.dropDuplicates(["draw"]).orderBy("draw").limit(sample).toPandas()
-    return QualityModel(label_of, train_scorer(list(zip(rows["index"], rows["value"])), rows["label"].to_numpy(dtype=float)))
+    features_of = [(np.frombuffer(i, np.uint16), np.frombuffer(n, np.uint32)) for i, n in zip(rows["index"], rows["number"])]
+    return QualityModel(label_of, train_scorer(features_of, rows["label"].to_numpy(dtype=float)))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

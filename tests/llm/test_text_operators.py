@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from datetime import date
@@ -283,3 +284,15 @@ def test_quality_of_odd_rows(spark):
     assert [r["keep"] for r in weak_quality.judge_quality(docs, model).collect()] == [True] * 4
     assert weak_quality.good_documents(docs, model).columns == docs.columns
     assert weak_quality.judge_quality(docs.limit(0), weak_quality.fit_quality(docs.limit(0))).count() == 0
+
+
+def test_scorer_is_trained_in_little_memory():
+    draw = np.random.default_rng(3)
+    rows = [(np.sort(draw.choice(4000, 300, replace=False)).astype(np.uint16), draw.integers(1, 4, 300).astype(np.uint32)) for _ in range(4000)]
+    labels = np.array([float(r[0][0] < 10) for r in rows])
+    tracemalloc.start()
+    weights = weak_quality.train_scorer(rows, labels, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isfinite(weights).all() and weights.any()
+    assert peak < 15 * 300 * len(rows)

@@ -31,18 +31,28 @@ TASK_ROWS = 250_000
 WRITTEN_ROWS = 1_000_000
 
 
+def _streamed_tasks(df: DataFrame, tasks: int) -> int:
+    """``tasks``, or as many as Spark still shuffles to row by row.
+
+    With more, a task that reads the store sorts all its rows in memory before it
+    sends them: gigabytes for one file split, since stored scores are packed tightly.
+    """
+    return min(tasks, int(df.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")))
+
+
 def by_sample(scores: DataFrame) -> DataFrame:
     """Rows spread by run and sample, over as many tasks as keep each to about ``TASK_ROWS``.
 
     The number is given, since tasks planned by size get too many rows: score
-    rows shrink to a tenth in a shuffle. This satisfies windows over the full
+    rows shrink to a tenth in a shuffle. Very large stores give each task more
+    (``_streamed_tasks``). This satisfies windows over the full
     key and every later per-sample aggregate, and one (run, sn) holds at most
     one row per model, fold and bag, so no partition is dominated by a hot key.
     """
     tasks = -(-scores.count() // TASK_ROWS)
     if tasks <= 1:
         return scores.repartition("run", "sn")
-    return scores.repartition(max(tasks, scores.sparkSession.sparkContext.defaultParallelism), "run", "sn")
+    return scores.repartition(_streamed_tasks(scores, max(tasks, scores.sparkSession.sparkContext.defaultParallelism)), "run", "sn")
 
 
 def current_scores(scores: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def merge_batch(batch: DataFrame, out_dir: str) -> DataFrame:
 
 def _write_store(rows: DataFrame, path: str) -> None:
     # even tasks, whatever the share of a run and model; each holds few of them and so writes few files
-    tasks = max(1, -(-rows.count() // WRITTEN_ROWS))
+    tasks = _streamed_tasks(rows, max(1, -(-rows.count() // WRITTEN_ROWS)))
     rows.repartitionByRange(tasks, "run", "model", "sn").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("run", "model").parquet(path)
 

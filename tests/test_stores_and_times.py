@@ -94,3 +94,9 @@ def test_a_large_model_is_written_by_several_tasks(spark, tmp_path, monkeypatch)
     sc.write_upsert(sc.upsert_scores(_writes(spark, 1000)), str(tmp_path))
     assert len(list(tmp_path.glob("store/run=*/model=svm/*.parquet"))) > 5
     assert spark.read.parquet(f"{tmp_path}/store").count() == 1000
+
+
+def test_a_very_large_store_is_shuffled_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(sc, "TASK_ROWS", 2)
+    merged = sc.current_scores(_writes(spark, 1000))
+    assert merged.rdd.getNumPartitions() == 200 and merged.count() == 1000

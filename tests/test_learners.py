@@ -169,3 +169,16 @@ def test_a_small_fit_runs_in_one_task(spark):
     scored = learners.fit_score(rows, rows, ["cell"], ["cell"], learners.Learner("watched", lambda w: Watched(maxIter=3)), 2)
     assert scored.select("sn").distinct().count() == scored.count() == 200
     assert seen == [1, 1]
+
+
+def test_a_logistic_fit_needs_few_passes(spark):
+    data = planted(spark, n=1500, cells=3, shift=0.12).where("role = 'train'")
+    packed = learners.pack(data, ["cell"], WIDTH)
+    spark.sparkContext.setJobGroup("newton", "logistic fits")
+    weights = learners.fit_linear(packed, False, 100, 1e-6)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("newton")) <= 10
+    for fit, (cell,) in enumerate(packed.keys):
+        rows = data.where(F.col("cell") == cell).collect()
+        x, y = np.array([[*r["features"], 1.0] for r in rows]), np.array([r["label"] for r in rows])
+        # no slope is left at the optimum
+        assert np.abs(x.T @ (1 / (1 + np.exp(-x @ weights[fit])) - y)).max() / len(x) < 1e-4

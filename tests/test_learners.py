@@ -12,7 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from stackwork.operators import curves, learners
+from stackwork.operators import blocks, curves, learners
 from stackwork.plans import fold_models
 
 WIDTH = 9
@@ -182,3 +182,27 @@ def test_a_logistic_fit_needs_few_passes(spark):
         x, y = np.array([[*r["features"], 1.0] for r in rows]), np.array([r["label"] for r in rows])
         # no slope is left at the optimum
         assert np.abs(x.T @ (1 / (1 + np.exp(-x @ weights[fit])) - y)).max() / len(x) < 1e-4
+
+
+@pytest.mark.parametrize("hinge", [False, True])
+def test_fits_of_small_training_sets_share_one_job(spark, hinge):
+    packed = learners.pack(planted(spark, n=1500, cells=3, shift=0.12).where("role = 'train'"), ["cell"], WIDTH)
+    spark.sparkContext.setJobGroup(f"whole-{hinge}", "linear fits")
+    assert np.abs(learners.fit_linear(packed, hinge, 100, 1e-3)).max(axis=1).min() > 0
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"whole-{hinge}")) == 1
+
+
+@pytest.mark.parametrize("name", ["randomForest", "decisiontree", "logistic", "svm"])
+def test_training_sets_in_several_blocks_give_the_same_scores(spark, monkeypatch, name):
+    data = planted(spark, shift=0.12)
+    fit = learners.linear_fit_score if name in ("logistic", "svm") else learners.fit_score
+
+    def scores():
+        out = fit(data.where("role = 'train'"), data.where("role = 'test'"), ["cell"], ["cell"], learners.LEARNERS[name], WIDTH)
+        return {r["sn"]: r["score"] for r in out.collect()}
+
+    whole = scores()
+    sizes = sorted(r["count"] for r in data.where("role = 'train'").groupBy("cell").count().collect())
+    monkeypatch.setattr(blocks, "WHOLE_ROWS", sizes[0])  # the other cell's rows are cut
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    assert sizes[0] < sizes[1] and scores() == pytest.approx(whole, abs=1e-6)
